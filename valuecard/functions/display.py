@@ -24,8 +24,10 @@ def fixed_text(c: Column | str, digits: int, null_text: str = "-") -> Column:
 
     Adding 0.0 turns a negative zero into zero, so it never prints as ``-0.0``.
     """
+    c = as_column(c)
     rounded = round_half_up(c, digits) + F.lit(0.0)
-    return F.coalesce(F.format_string(f"%.{digits}f", rounded), F.lit(null_text))
+    # Java's formatter prints a null argument as "null" cut to the precision, so guard first.
+    return F.when(c.isNull(), F.lit(null_text)).otherwise(F.format_string(f"%.{digits}f", rounded))
 
 
 def text_or_empty(c: Column | str) -> Column:
