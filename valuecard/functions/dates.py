@@ -26,7 +26,7 @@ def parse_feed_date(c: Column | str) -> Column:
     The shape is checked with a pattern and the calendar with a strict parse, so
     ``2/30/2025`` and ``4/1/25`` are both null.
     """
-    t = clean_text(as_column(c))
+    t = clean_text(c)
 
     def part(pattern: str, i: int) -> Column:
         return F.regexp_extract(t, pattern, i)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from valuecard.functions import sqltext
 from valuecard.functions.text import as_column, clean_text
 
 IdRule = Callable[[Column], Column]
@@ -21,7 +22,10 @@ def clean_id(c: Column | str) -> Column:
     Case, inner spaces and leading zeros are kept and nothing is padded, so ids whose
     leading zero was lost stay unmatched; see :func:`repair_id`.
     """
-    return F.regexp_replace(clean_text(c), r"\.0$", "")
+    if isinstance(c, str):
+        return F.expr(sqltext.clean_id(sqltext.ident(c)))
+    t = clean_text(c)
+    return F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - F.lit(2))).otherwise(t)
 
 
 def repair_id(c: Column | str, width: int = FULL_ID_WIDTH) -> Column:

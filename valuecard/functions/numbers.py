@@ -10,28 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from valuecard.functions import sqltext
+from valuecard.functions.rules import NUMBER_PATTERN
 from valuecard.functions.text import as_column, clean_text
 
-# Optional sign, digits with an optional point and fraction (or a point and digits),
-# optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+__all__ = ["NUMBER_PATTERN", "parse_double", "parse_number", "score_status"]
 
 
 def parse_double(c: Column | str) -> Column:
     """Parse already cleaned text; anything that is not a plain finite decimal is null."""
-    c = as_column(c)
-    d = c.try_cast("double")
-    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(d) != F.lit(float("inf"))), d)
+    if isinstance(c, str):
+        return F.expr(sqltext.parse_double(sqltext.ident(c)))
+    # The cast sits behind the pattern so it never sees text it would reject: a failing
+    # cast is far slower than the pattern test.
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(d) != F.lit(float("inf")), d)
 
 
 def parse_number(c: Column | str) -> Column:
     """Read rule, trim, missing tokens, then strict parsing to a double."""
+    if isinstance(c, str):
+        return F.expr(sqltext.parse_number(sqltext.ident(c)))
     return parse_double(clean_text(c))
 
 
 def score_status(c: Column | str) -> Column:
     """Classify numeric text as 'parsed', 'missing' or 'malformed'."""
-    t = clean_text(c)
+    if isinstance(c, str):
+        return F.expr(sqltext.score_status(sqltext.ident(c)))
+    t = clean_text(as_column(c))
     return (
         F.when(t.isNull(), F.lit("missing"))
         .when(parse_double(t).isNotNull(), F.lit("parsed"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from valuecard.functions import sqltext
 from valuecard.functions.text import as_column, utrim
 
 # Census regions by two-letter state code, plus the territories; DC counts as South.
@@ -23,6 +24,12 @@ OTHER_REGION = "Other"
 
 def census_region(state: Column | str) -> Column:
     """Trimmed, case-sensitive lookup; anything unknown (null included) is 'Other'."""
+    if isinstance(state, str):
+        t = sqltext.utrim(sqltext.ident(state))
+        arms = " ".join(
+            f"WHEN {t} IN {sqltext.in_list(codes)} THEN {sqltext.literal(r)}" for r, codes in CENSUS_REGIONS.items()
+        )
+        return F.expr(f"(CASE {arms} ELSE {sqltext.literal(OTHER_REGION)} END)")
     s = utrim(as_column(state))
     expr = None
     for region, codes in CENSUS_REGIONS.items():

@@ -6,6 +6,8 @@ three steps that later functions build on:
 1. the read rule: a value that is exactly one of the CSV reader's null markers becomes null;
 2. trimming of Unicode whitespace at both ends;
 3. the feed's own missing tokens (checked case-sensitively after trimming) become null.
+
+Each function takes a column name (built as one SQL expression) or a Column.
 """
 
 from __future__ import annotations
@@ -13,35 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Null markers recognised on read, in every column, compared untrimmed and case-sensitively.
-READ_NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-
-# Missing-value tokens of the measure feeds, compared case-sensitively after trimming.
-MISSING_TOKENS = ("", "Not Available", "Not Applicable", "N/A", "NA", "-", "nan", "None")
-
-# Unicode whitespace as Python's str.isspace defines it (tab, no-break space and the
-# information separators U+001C..U+001F included); no code point above U+3000 qualifies.
-WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+from valuecard.functions import sqltext
+from valuecard.functions.rules import MISSING_TOKENS, READ_NULL_TOKENS, WHITESPACE
+
+__all__ = ["MISSING_TOKENS", "READ_NULL_TOKENS", "WHITESPACE", "as_column", "clean_text", "drop_missing",
+           "read_rule", "utrim"]
 
 
 def as_column(c: Column | str) -> Column:
@@ -50,13 +28,16 @@ def as_column(c: Column | str) -> Column:
 
 def read_rule(c: Column | str) -> Column:
     """Null out values that are exactly one of the reader's null markers."""
-    c = as_column(c)
+    if isinstance(c, str):
+        return F.expr(sqltext.read_rule(sqltext.ident(c)))
     return F.when(~c.isin(*READ_NULL_TOKENS), c)
 
 
 def utrim(c: Column | str) -> Column:
     """Strip Unicode whitespace from both ends (Spark's plain trim strips only spaces)."""
-    return F.btrim(as_column(c), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(sqltext.utrim(sqltext.ident(c)))
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def drop_missing(c: Column | str) -> Column:
@@ -67,4 +48,6 @@ def drop_missing(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Read rule, trim, missing tokens: the shared first three cleaning steps."""
+    if isinstance(c, str):
+        return F.expr(sqltext.clean_text(sqltext.ident(c)))
     return drop_missing(utrim(read_rule(c)))

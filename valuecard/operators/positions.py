@@ -1,7 +1,8 @@
-"""Global positions and ranks without funnelling rows through one task.
+"""Global positions and ranks without funnelling unbounded data through one task.
 
 A window with ``ORDER BY`` and no ``PARTITION BY`` moves every row into a single partition.
-Here the frame is range-sorted across partitions instead, materialised once with a reliable
+That is only done after a count proves the frame small (``single_task_rows``). Beyond that
+bound the frame is range-sorted across partitions, materialised once with a reliable
 checkpoint (so recomputation after a lost executor cannot change partition boundaries), and
 each row's position is its partition's offset plus its index inside the partition. Only
 one count per partition ever meets in one place.
@@ -22,8 +23,21 @@ _OFF = "__off"
 _CNT = "__cnt"
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+# Frames up to this many rows are small enough to be ordered by a single task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def with_position(
+    df: DataFrame, order: Sequence[Column], name: str = "position", single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add a 1-based position in the given order; make the order total for a stable result."""
+    if single_task_rows > 0 and df.count() <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return distributed_position(df, order, name)
+
+
+def distributed_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Positions for frames of any size: sort across partitions, then add partition offsets."""
     checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumns(
@@ -41,13 +55,19 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
-def with_rank_desc(df: DataFrame, value: str, tie: Sequence[Column], name: str = "rank") -> DataFrame:
+def with_rank_desc(
+    df: DataFrame, value: str, tie: Sequence[Column], name: str = "rank", single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add ``1 + number of rows with a strictly larger value``; null where the value is null.
 
     ``tie`` orders rows within equal values and only makes the positions reproducible; equal
     values always share a rank.
     """
+    v = F.col(value)
+    if single_task_rows > 0 and df.count() <= single_task_rows:
+        w = Window.orderBy(v.desc_nulls_last())
+        return df.withColumn(name, F.when(v.isNotNull(), F.rank().over(w)).cast("long"))
     pos = "__pos"
-    ranked = with_position(df, [F.col(value).desc_nulls_last(), *tie], pos)
+    ranked = distributed_position(df, [v.desc_nulls_last(), *tie], pos)
     firsts = ranked.where(F.col(value).isNotNull()).groupBy(value).agg(F.min(pos).alias(name))
     return ranked.join(firsts, value, "left").drop(pos)

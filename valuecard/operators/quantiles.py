@@ -11,20 +11,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecard.operators.positions import with_position
+from valuecard.operators.positions import SINGLE_TASK_ROWS, distributed_position
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, count_name: str = "n", name: str = "quantile") -> DataFrame:
+def _interpolate(n, lo, hi, q: float):
+    h = F.lit(float(q)) * (n - F.lit(1)).cast("double")
+    frac = h - F.floor(h)
+    return (
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when(frac == 0, lo)
+        .otherwise(lo + frac * (hi - lo))
+    )
+
+
+def exact_quantile(
+    df: DataFrame,
+    col: str,
+    q: float,
+    count_name: str = "n",
+    name: str = "quantile",
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """One row: the count of non-null values and their ``q`` quantile, linearly interpolated.
 
     With the values sorted as x[0..n-1] and h = q (n - 1), the quantile is
     x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]); null when n is 0.
     """
     values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    if single_task_rows > 0 and values.count() <= single_task_rows:
+        # Proven small: one task sorts the values.
+        agg = values.agg(F.count(F.lit(1)).alias(count_name), F.sort_array(F.collect_list("v")).alias("xs"))
+        n_col = F.col(count_name)
+        k = F.floor(F.lit(float(q)) * (n_col - F.lit(1)).cast("double")).cast("int")
+        lo = F.try_element_at(F.col("xs"), k + 1)
+        hi = F.try_element_at(F.col("xs"), k + 2)
+        return agg.select(n_col.cast("long").alias(count_name), _interpolate(n_col, lo, hi, q).alias(name))
     n = values.agg(F.count(F.lit(1))).scalar()
     h = F.lit(float(q)) * (n - F.lit(1)).cast("double")
     lower = F.floor(h)
-    ranked = with_position(values, [F.col("v").asc()], "pos")
+    ranked = distributed_position(values, [F.col("v").asc()], "pos")
     marked = ranked.select(
         "v", (F.col("pos") == lower + 1).alias("is_lo"), (F.col("pos") == lower + 2).alias("is_hi")
     )
@@ -33,12 +58,7 @@ def exact_quantile(df: DataFrame, col: str, q: float, count_name: str = "n", nam
         F.max(F.when(F.col("is_lo"), F.col("v"))).alias("lo"),
         F.max(F.when(F.col("is_hi"), F.col("v"))).alias("hi"),
     )
-    frac = h - lower
-    value = (
-        F.when(F.col(count_name) == 0, F.lit(None).cast("double"))
-        .when(frac == 0, F.col("lo"))
-        .otherwise(F.col("lo") + frac * (F.col("hi") - F.col("lo")))
-    )
+    value = _interpolate(F.col(count_name), F.col("lo"), F.col("hi"), q)
     return picked.select(F.col(count_name).cast("long").alias(count_name), value.alias(name))
 
 

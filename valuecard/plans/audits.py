@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuecard.functions import clean_id, clean_text, parse_feed_date, parse_number, score_status, utrim
-from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, cleaned_and_repaired
+from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, cleaned_and_repaired, repair_id
 from valuecard.plans import hospital as H
 from valuecard.plans.loads import (
     experience_load,
@@ -38,9 +38,9 @@ def feed_profile(feeds: Feeds) -> DataFrame:
         df = feeds.table(f.table)
         lines = df.select(
             F.col(f.measure_col).alias("measure_id"),
-            clean_id(F.col(ID)).alias("fid"),
-            score_status(F.col(f.score_col)).alias("status"),
-            parse_number(F.col(f.score_col)).alias("value"),
+            clean_id(ID).alias("fid"),
+            score_status(f.score_col).alias("status"),
+            parse_number(f.score_col).alias("value"),
         )
         parts.append(
             lines.groupBy("measure_id").agg(
@@ -71,8 +71,8 @@ def bad_row_quarantine(feeds: Feeds) -> DataFrame:
             F.col(ORDER).cast("long").alias("row_no"),
             F.col(ID).alias("facility_id_raw"),
             F.col(f.score_col).alias("score_raw"),
-            clean_id(F.col(ID)).alias("fid"),
-            score_status(F.col(f.score_col)).alias("status"),
+            clean_id(ID).alias("fid"),
+            score_status(f.score_col).alias("status"),
         )
         reason = (
             F.when(F.col("fid").isNull(), F.lit("no_id"))
@@ -99,7 +99,7 @@ def repeated_feed_rows(feeds: Feeds) -> DataFrame:
 
 def roster_duplicates(roster: DataFrame) -> DataFrame:
     """Roster ids with several lines: the kept (first) line and the dropped ones."""
-    lines = roster.select(clean_id(F.col(ID)).alias(ID), F.col(ORDER).cast("long").alias("row_no"))
+    lines = roster.select(clean_id(ID).alias(ID), F.col(ORDER).cast("long").alias("row_no"))
     grouped = (
         lines.where(F.col(ID).isNotNull())
         .groupBy(ID)
@@ -120,10 +120,10 @@ def stale_period_rows(feeds: Feeds) -> DataFrame:
     for f in H.MEASURE_FEEDS:
         df = feeds.table(f.table)
         period = feed_period(f, df)
-        p_start = period.select(parse_feed_date(F.col("start_date"))).scalar()
-        p_end = period.select(parse_feed_date(F.col("end_date"))).scalar()
+        p_start = period.select(parse_feed_date("start_date")).scalar()
+        p_end = period.select(parse_feed_date("end_date")).scalar()
         lines = kept_lines(f, df).select(
-            parse_feed_date(F.col("start_date")).alias("s"), parse_feed_date(F.col("end_date")).alias("e")
+            parse_feed_date("start_date").alias("s"), parse_feed_date("end_date").alias("e")
         )
         both = F.col("s").isNotNull() & F.col("e").isNotNull()
         same = F.coalesce((F.col("s") == p_start) & (F.col("e") == p_end), F.lit(False))
@@ -167,15 +167,15 @@ def near_miss_measures(feeds: Feeds) -> DataFrame:
 def orphan_feed_ids(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
     """Feed ids that match no roster facility, and whether key repair would match them."""
     roster_ids = roster_load(feeds.roster).select(ID)
-    repaired_roster = roster_ids.select(cleaned_and_repaired(width)(F.col(ID)).alias("__rid")).distinct()
+    repaired_roster = roster_ids.select(repair_id(F.col(ID), width).alias("__rid")).distinct()
     parts = []
     for f in H.MEASURE_FEEDS:
-        ids = feeds.table(f.table).select(clean_id(F.col(ID)).alias(ID)).where(F.col(ID).isNotNull())
+        ids = feeds.table(f.table).select(clean_id(ID).alias(ID)).where(F.col(ID).isNotNull())
         orphans = (
             ids.groupBy(ID)
             .agg(F.count(F.lit(1)).cast("long").alias("lines"))
             .join(roster_ids, ID, "left_anti")
-            .withColumn("__rid", cleaned_and_repaired(width)(F.col(ID)))
+            .withColumn("__rid", repair_id(F.col(ID), width))
         )
         matched = orphans.join(repaired_roster.withColumn("__hit", F.lit(True)), "__rid", "left")
         parts.append(

@@ -40,7 +40,7 @@ def approx_facility_count(feeds: Feeds) -> DataFrame:
         df.agg(
             F.lit(table).alias("feed"),
             F.count(F.lit(1)).cast("long").alias("lines"),
-            F.approx_count_distinct(clean_id(F.col(H.ID)), DISTINCT_RSD).cast("long").alias("facilities"),
+            F.approx_count_distinct(clean_id(H.ID), DISTINCT_RSD).cast("long").alias("facilities"),
         )
         for table, df in feeds.items()
     ]

@@ -50,7 +50,7 @@ def clean_ids(feeds: Feeds, id_rule: IdRule = clean_id) -> DataFrame:
             F.lit(table).alias("feed"),
             F.col(ORDER).cast("long").alias("row_no"),
             F.col(ID).alias("facility_id_raw"),
-            id_rule(F.col(ID)).alias("facility_id"),
+            id_rule(ID).alias("facility_id"),
         )
         for table, df in feeds.items()
     ]
@@ -68,7 +68,7 @@ def clean_numbers(feeds: Feeds) -> DataFrame:
         feeds.table(f.table).select(
             F.lit(f.table).alias("feed"),
             F.col(ORDER).cast("long").alias("row_no"),
-            parse_number(F.col(f.score_col)).alias("value"),
+            parse_number(f.score_col).alias("value"),
         )
         for f in H.MEASURE_FEEDS
     ]
@@ -83,9 +83,9 @@ def roster_load(roster: DataFrame, id_rule: IdRule = clean_id, with_order: bool
     """One row per cleaned id, from its first roster line; text passes through unchanged."""
     lines = roster.select(
         F.col(ORDER).cast("long").alias(ORDER),
-        id_rule(F.col(ID)).alias(ID),
-        *[read_rule(F.col(c)).alias(c) for c in H.ROSTER_TEXT],
-        parse_number(F.col(H.ROSTER_RATING)).alias(H.ROSTER_RATING),
+        id_rule(ID).alias(ID),
+        *[read_rule(c).alias(c) for c in H.ROSTER_TEXT],
+        parse_number(H.ROSTER_RATING).alias(H.ROSTER_RATING),
     ).where(F.col(ID).isNotNull())
     first = keep_first(lines, ID, ORDER)
     cols = [F.col(c) for c in H.ROSTER_COLUMNS]
@@ -98,7 +98,7 @@ def spending_load(spending: DataFrame, id_rule: IdRule = clean_id) -> DataFrame:
     """Mean spending index over each facility's 'MSPB-1' lines, repeats counted."""
     feed = H.FEED_BY_TABLE[H.SPENDING]
     lines = kept_lines(feed, spending).select(
-        id_rule(F.col(ID)).alias(ID), parse_number(F.col("score")).alias("score")
+        id_rule(ID).alias(ID), parse_number("score").alias("score")
     )
     return lines.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.avg("score").alias("mspb"))
 
@@ -114,9 +114,9 @@ def experience_load(survey: DataFrame, id_rule: IdRule = clean_id) -> DataFrame:
     lines = kept_lines(feed, survey).select(
         F.col(ORDER),
         m.alias("measure"),
-        id_rule(F.col(ID)).alias(ID),
-        parse_number(F.col("patient_survey_star_rating")).alias("star"),
-        parse_number(F.col("number_of_completed_surveys")).alias("surveys"),
+        id_rule(ID).alias(ID),
+        parse_number("patient_survey_star_rating").alias("star"),
+        parse_number("number_of_completed_surveys").alias("surveys"),
     ).where(F.col(ID).isNotNull())
     overall = F.col("measure") == F.lit(H.OVERALL_STAR)
     recommend = F.col("measure") == F.lit(H.RECOMMEND_STAR)
@@ -138,9 +138,9 @@ def readmission_load(visits: DataFrame, id_rule: IdRule = clean_id) -> DataFrame
     feed = H.FEED_BY_TABLE[H.VISITS]
     lines = kept_lines(feed, visits).select(
         F.col(ORDER),
-        id_rule(F.col(ID)).alias(ID),
-        parse_number(F.col("score")).alias("score"),
-        clean_text(F.col("compared_to_national")).alias("label"),
+        id_rule(ID).alias(ID),
+        parse_number("score").alias("score"),
+        clean_text("compared_to_national").alias("label"),
     ).where(F.col(ID).isNotNull())
     return lines.groupBy(ID).agg(
         F.avg("score").alias("readmission_rate"),
@@ -158,8 +158,8 @@ def infection_pivot(infection: DataFrame, id_rule: IdRule = clean_id) -> DataFra
     feed = H.FEED_BY_TABLE[H.INFECTION]
     lines = kept_lines(feed, infection).select(
         F.col("measure_id").alias("measure"),
-        id_rule(F.col(ID)).alias(ID),
-        parse_number(F.col("score")).alias("score"),
+        id_rule(ID).alias(ID),
+        parse_number("score").alias("score"),
     ).where(F.col(ID).isNotNull())
     wide = lines.groupBy(ID).agg(
         *[
@@ -183,7 +183,7 @@ def infection_load(infection: DataFrame, id_rule: IdRule = clean_id) -> DataFram
 
 
 def _first_date(c: str) -> Column:
-    t = clean_text(F.col(c))
+    t = clean_text(c)
     return F.coalesce(first_non_null(t, ORDER), F.lit(""))
 
 

@@ -52,7 +52,7 @@ def joined_measures(feeds: Feeds, id_rule: IdRule = clean_id, with_order: bool =
 def region_table(feeds: Feeds) -> DataFrame:
     """Each roster facility's stored state and census region."""
     roster = roster_load(feeds.roster)
-    return roster.select(ID, "state", census_region(F.col("state")).alias("region"))
+    return roster.select(ID, "state", census_region("state").alias("region"))
 
 
 def add_scores(joined: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def add_scores(joined: DataFrame) -> DataFrame:
     exp_n = scale_fixed(F.col("experience_star"), H.STAR_SCALE)
     with_components = joined.withColumns(
         {
-            "region": census_region(F.col("state")),
+            "region": census_region("state"),
             "size_proxy": F.col("hospital_type"),
             "exp_n": exp_n,
             "read_n": scaled["readmission_rate"],

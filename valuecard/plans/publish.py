@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecard.plans import hospital as H
-from valuecard.plans.loads import feed_period, measure_periods, spending_load
+from valuecard.plans.loads import measure_periods
 from valuecard.plans.master import build_master, published
 from valuecard.plans.reports import focus_list, run_summary, state_benchmarks
-from valuecard.plans.serving import baseline_kpis, facet_values, json_records, published_serving, serving_table
+from valuecard.plans.serving import baseline_kpis, facet_values, published_serving, serving_table
 from valuecard.sinks.files import write_csv, write_json_lines, write_parquet
 from valuecard.sources.csv import read_csv_feed
 from valuecard.sources.tables import Feeds
@@ -148,37 +148,3 @@ def dashboard_data_build(spark: SparkSession, master_path: str, out_dir: str) ->
     write_json_lines(serving.drop(H.ID).select(*[F.col(c).alias(k) for c, k in H.RECORD_KEYS.items()]),
                      _path(out_dir, "records_json"))
     return published_serving(serving)
-
-
-# ---------------------------------------------------------------------------------------
-# CSV inputs
-
-SPENDING_HEADERS = {
-    "Facility ID": "facility_id",
-    "Facility Name": "facility_name",
-    "State": "state",
-    "Measure ID": "measure_id",
-    "Score": "score",
-    "Start Date": "start_date",
-    "End Date": "end_date",
-}
-
-
-def spending_from_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Spending index per facility and the spending period from a raw spending CSV.
-
-    The file's first header may be blank (it is then the id column), and the measure and
-    date columns may be absent: every line is then kept and the period is ' to '.
-    """
-    lines = read_csv_feed(
-        spark, path, SPENDING_HEADERS, required=["Facility ID", "Score"], blank_first_header="Facility ID",
-        order_name=H.ORDER,
-    )
-    feed = H.FEED_BY_TABLE[H.SPENDING]
-    return spending_load(lines), feed_period(feed, lines)
-
-
-def roster_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw roster from CSV: line numbers in file order and the 13 roster columns."""
-    required = [H.ROSTER_HEADERS[c] for c in H.REQUIRED_COLUMNS[H.ROSTER] if c != H.ORDER]
-    return read_csv_feed(spark, path, {h: c for c, h in H.ROSTER_HEADERS.items()}, required=required)

@@ -26,7 +26,6 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    "enforceSchema": "false",
     "inferSchema": "false",
 }
 
