@@ -55,6 +55,8 @@ KEYS = {
     "table_page": ["position"],
     "facet_values": ["facet", "value"],
     "facet_kpi_cube": ["state", "ownership", "type"],
+    "streaming_feed_counts": ["feed", "measure_id"],
+    "feed_stream_ingest": ["feed", "row_no"],
 }
 
 

@@ -14,7 +14,10 @@ from valuecard.functions import cleaned_and_repaired
 from valuecard.plans import audits, estimates, loads, publish, reports, serving
 from valuecard.plans import hospital as H
 from valuecard.plans import master as M
-from valuecard.session import output_dir
+import uuid
+
+from valuecard.session import checkpoint_dir, output_dir
+from valuecard.streaming import feeds as streams
 from valuecard.sinks.files import write_parquet, write_text_lines
 from valuecard.sources.tables import Feeds, read_feed_table, table_path
 
@@ -318,3 +321,41 @@ def approx_facility_count(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_focus_flags(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_focus_flags(_feeds(spark, root))
+
+
+# --------------------------------------------------------------------------- streaming
+
+
+def _stream_run(spark: SparkSession, job: str) -> streams.StreamRun:
+    """A fresh state and output location, so the job streams the whole table once."""
+    tag = f"{job}-{uuid.uuid4().hex}"
+    return streams.StreamRun(
+        checkpoint=publish._path(checkpoint_dir(spark), f"streams/{tag}"),
+        output=publish._path(output_dir(spark), f"streams/{tag}"),
+    )
+
+
+def _sources(root: str, tables) -> dict[str, str]:
+    return {t: streams.table_file_glob(root, t) for t in tables}
+
+
+def feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return streams.feed_stream_ingest(spark, _sources(root, H.MEASURE_TABLES), _stream_run(spark, "ingest"))
+
+
+def streaming_spending_means(spark: SparkSession, root: str) -> DataFrame:
+    path = streams.table_file_glob(root, H.SPENDING)
+    return streams.streaming_spending_means(spark, path, _stream_run(spark, "spending"))
+
+
+def streaming_experience_first(spark: SparkSession, root: str) -> DataFrame:
+    path = streams.table_file_glob(root, H.SURVEY)
+    return streams.streaming_experience_first(spark, path, _stream_run(spark, "experience"))
+
+
+def streaming_feed_counts(spark: SparkSession, root: str) -> DataFrame:
+    return streams.streaming_feed_counts(spark, _sources(root, H.TABLES), _stream_run(spark, "counts"))
+
+
+def streaming_master_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return streams.streaming_master_refresh(spark, _sources(root, H.TABLES), _stream_run(spark, "master"))

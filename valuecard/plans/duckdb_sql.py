@@ -541,6 +541,28 @@ APPROX_FACILITY_COUNT_SQL = " UNION ALL ".join(
     for t in H.TABLES
 )
 
+# ------------------------------------------------------------------------------ streaming
+
+STREAMING_SPENDING_MEANS_SQL = SPENDING_LOAD_SQL
+STREAMING_EXPERIENCE_FIRST_SQL = EXPERIENCE_LOAD_SQL
+STREAMING_MASTER_REFRESH_SQL = _with(
+    _master(),
+    "SELECT facility_id, mspb, experience_star, readmission_rate, hai_sir_avg, region, exp_n, read_n, hai_n, "
+    "quality, quality_components, value_score, focus_flag FROM master",
+)
+STREAMING_FEED_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS feed, {H.FEED_BY_TABLE[t].measure_col if t in H.FEED_BY_TABLE else "CAST(NULL AS VARCHAR)"} AS measure_id,
+  CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE {fid()} IS NULL) AS BIGINT) AS null_ids
+FROM {t} GROUP BY 2"""
+    for t in H.TABLES
+)
+FEED_STREAM_INGEST_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{f.table}' AS feed, CAST(row_no AS BIGINT) AS row_no, {fid()} AS facility_id,
+  {trim(read(f.measure_col))} AS measure_id, {num(f.score_col)} AS value,
+  {clean('start_date')} AS start_date, {clean('end_date')} AS end_date FROM {f.table}) WHERE facility_id IS NOT NULL"""
+    for f in H.MEASURE_FEEDS
+)
+
 # Statements by query name.
 BY_QUERY = {
     "clean_ids": CLEAN_IDS_SQL,
@@ -594,4 +616,9 @@ BY_QUERY = {
     "master_csv_roundtrip": MASTER_BUILD_SQL,
     "scorecard_build": MASTER_BUILD_SQL,
     "dashboard_data_build": SERVING_TABLE_SQL,
+    "streaming_spending_means": STREAMING_SPENDING_MEANS_SQL,
+    "streaming_experience_first": STREAMING_EXPERIENCE_FIRST_SQL,
+    "streaming_master_refresh": STREAMING_MASTER_REFRESH_SQL,
+    "streaming_feed_counts": STREAMING_FEED_COUNTS_SQL,
+    "feed_stream_ingest": FEED_STREAM_INGEST_SQL,
 }
