@@ -14,6 +14,7 @@ from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, cleaned_and_repaired,
 from valuecard.plans import hospital as H
 from valuecard.plans.loads import (
     experience_load,
+    measure_filter,
     feed_period,
     infection_load,
     kept_lines,
@@ -226,3 +227,43 @@ __all__ = [
     "roster_duplicates",
     "stale_period_rows",
 ]
+
+
+# Why a facility lacks a measure, from most to least informative.
+COMPLETENESS_STATUSES = ("present", "unusable_scores", "other_measures_only", "absent")
+_MEASURE_VALUE = {"spending": "mspb", "survey": "experience_star", "readmission": "readmission_rate",
+                  "infection": "hai_sir_avg"}
+
+
+def measure_completeness(feeds: Feeds) -> DataFrame:
+    """Per roster facility, whether each measure has a value and, if not, why.
+
+    'present': the scorecard has a value for it; 'unusable_scores': the facility has lines
+    the measure filter keeps, but they yield no value; 'other_measures_only': it has lines
+    in the feed, none kept by the filter (e.g. a misspelt measure id); 'absent': no line
+    for its id. ``missing`` counts the measures that are not present.
+    """
+    from valuecard.plans.master import joined_measures
+
+    out = joined_measures(feeds).select(ID, "state", *_MEASURE_VALUE.values())
+    names = []
+    for f in H.MEASURE_FEEDS:
+        df = feeds.table(f.table)
+        kept = F.coalesce(measure_filter(f, df), F.lit(False)) if f.measure_col in df.columns else F.lit(True)
+        per_id = (
+            df.select(clean_id(ID).alias(ID), kept.alias("kept"))
+            .where(F.col(ID).isNotNull())
+            .groupBy(ID)
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("kept")).alias("kept_lines"))
+        )
+        name = f"{f.name}_status"
+        names.append(name)
+        status = (
+            F.when(F.col(_MEASURE_VALUE[f.name]).isNotNull(), F.lit("present"))
+            .when(F.coalesce(F.col("kept_lines"), F.lit(0)) > 0, F.lit("unusable_scores"))
+            .when(F.coalesce(F.col("lines"), F.lit(0)) > 0, F.lit("other_measures_only"))
+            .otherwise(F.lit("absent"))
+        )
+        out = out.join(per_id, ID, "left").withColumn(name, status).drop("lines", "kept_lines")
+    missing = sum((F.col(n) != F.lit("present")).cast("long") for n in names)
+    return out.select(ID, "state", *names, missing.alias("missing"))

@@ -200,6 +200,10 @@ def orphan_feed_ids(spark: SparkSession, root: str) -> DataFrame:
     return audits.orphan_feed_ids(_feeds(spark, root), KEY_WIDTH)
 
 
+def measure_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return audits.measure_completeness(_feeds(spark, root))
+
+
 def join_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.join_audit(_feeds(spark, root), KEY_WIDTH)
 

@@ -541,6 +541,32 @@ APPROX_FACILITY_COUNT_SQL = " UNION ALL ".join(
     for t in H.TABLES
 )
 
+def _completeness() -> str:
+    parts, joins = [], []
+    values = {"spending": "mspb", "survey": "experience_star", "readmission": "readmission_rate",
+              "infection": "hai_sir_avg"}
+    for f in H.MEASURE_FEEDS:
+        a = f.name
+        joins.append(
+            f"""LEFT JOIN (SELECT facility_id, count(*) AS lines, count(*) FILTER (WHERE coalesce({_measure_where(f)}, false)) AS kept
+  FROM (SELECT {fid()} AS facility_id, * EXCLUDE (facility_id) FROM {f.table}) WHERE facility_id IS NOT NULL
+  GROUP BY facility_id) {a} USING (facility_id)"""
+        )
+        parts.append(
+            f"""CASE WHEN j.{values[a]} IS NOT NULL THEN 'present' WHEN coalesce({a}.kept, 0) > 0 THEN 'unusable_scores'
+  WHEN coalesce({a}.lines, 0) > 0 THEN 'other_measures_only' ELSE 'absent' END AS {a}_status"""
+        )
+    status_cols = ", ".join(parts)
+    return _with(
+        _loads() + f""",
+c AS (SELECT j.facility_id, j.state, {status_cols} FROM joined j {" ".join(joins)})""",
+        "SELECT *, CAST((spending_status <> 'present')::INT + (survey_status <> 'present')::INT "
+        "+ (readmission_status <> 'present')::INT + (infection_status <> 'present')::INT AS BIGINT) AS missing FROM c",
+    )
+
+
+MEASURE_COMPLETENESS_SQL = _completeness()
+
 # ------------------------------------------------------------------------------ streaming
 
 STREAMING_SPENDING_MEANS_SQL = SPENDING_LOAD_SQL
@@ -600,6 +626,7 @@ BY_QUERY = {
     "near_miss_measures": NEAR_MISS_MEASURES_SQL,
     "orphan_feed_ids": ORPHAN_FEED_IDS_SQL,
     "join_audit": JOIN_AUDIT_SQL,
+    "measure_completeness": MEASURE_COMPLETENESS_SQL,
     "stale_period_rows": STALE_PERIOD_ROWS_SQL,
     "serving_table": SERVING_TABLE_SQL,
     "baseline_kpis": BASELINE_KPIS_SQL,
