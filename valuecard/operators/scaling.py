@@ -1,7 +1,9 @@
 """Whole-column scaling.
 
-Bounds are global aggregates attached to every row as scalar subqueries: Spark evaluates
-each once and inlines the value, so nothing is joined and nothing is windowed.
+Bounds are one global aggregate (partial per task, one row in the end), read once and
+inlined into the scaling expressions as literals: the same thing Spark does with a scalar
+subquery, done once instead of in every job that reads the scaled columns. Nothing is
+joined and nothing is windowed.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ def lower_is_better(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
 
     Null where the input is null; null everywhere when a column is empty or constant.
     """
-    bounds = df.agg(*[F.min(c).alias(f"min_{c}") for c in cols], *[F.max(c).alias(f"max_{c}") for c in cols])
+    row = df.agg(*[F.min(c).alias(f"min_{c}") for c in cols], *[F.max(c).alias(f"max_{c}") for c in cols]).first()
     out = {}
     for c in cols:
-        lo = bounds.select(f"min_{c}").scalar()
-        hi = bounds.select(f"max_{c}").scalar()
-        out[c] = F.try_divide(hi - F.col(c), hi - lo) * F.lit(100.0)
+        lo, hi = row[f"min_{c}"], row[f"max_{c}"]
+        if lo is None or hi is None or hi == lo:
+            out[c] = F.lit(None).cast("double")
+        else:
+            out[c] = (F.lit(float(hi)) - F.col(c)) / F.lit(float(hi) - float(lo)) * F.lit(100.0)
     return out
 
 

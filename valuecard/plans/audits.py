@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecard.functions import clean_id, clean_text, parse_feed_date, parse_number, score_status, utrim
+from valuecard.functions import clean_id, parse_feed_date, parse_number, score_status, utrim
 from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, cleaned_and_repaired, repair_id
 from valuecard.plans import hospital as H
 from valuecard.plans.loads import (
@@ -117,12 +117,13 @@ def roster_duplicates(roster: DataFrame) -> DataFrame:
 
 def stale_period_rows(feeds: Feeds) -> DataFrame:
     """Per feed, kept lines whose dates are the period's, another period's, or no dates."""
+    # Four short rows, read once; each period's dates enter the counts as constants.
+    periods = {r["feed"]: r for r in _union([feed_period(f, feeds.table(f.table)) for f in H.MEASURE_FEEDS]).collect()}
     parts = []
     for f in H.MEASURE_FEEDS:
         df = feeds.table(f.table)
-        period = feed_period(f, df)
-        p_start = period.select(parse_feed_date("start_date")).scalar()
-        p_end = period.select(parse_feed_date("end_date")).scalar()
+        p_start = parse_feed_date(F.lit(periods[f.name]["start_date"]))
+        p_end = parse_feed_date(F.lit(periods[f.name]["end_date"]))
         lines = kept_lines(f, df).select(
             parse_feed_date("start_date").alias("s"), parse_feed_date("end_date").alias("e")
         )
@@ -216,19 +217,6 @@ def join_audit(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
     )
 
 
-__all__ = [
-    "bad_row_quarantine",
-    "clean_text",
-    "feed_profile",
-    "join_audit",
-    "near_miss_measures",
-    "orphan_feed_ids",
-    "repeated_feed_rows",
-    "roster_duplicates",
-    "stale_period_rows",
-]
-
-
 # Why a facility lacks a measure, from most to least informative.
 COMPLETENESS_STATUSES = ("present", "unusable_scores", "other_measures_only", "absent")
 _MEASURE_VALUE = {"spending": "mspb", "survey": "experience_star", "readmission": "readmission_rate",

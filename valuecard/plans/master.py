@@ -5,7 +5,7 @@ Plan shape, per build:
 1. the five per-facility reductions are left-joined onto the roster (every input is unique
    by id, so each join is a plain equi-join on an already hash-partitioned key), and the
    facility-grain result is checkpointed once: every later pass reads it, not the feeds;
-2. scaling bounds are global aggregates attached as scalar subqueries;
+2. scaling bounds are one global aggregate, read once and inlined as literals;
 3. the low-value cutoff is an exact quantile of the value scores;
 4. flags compare each row with the cutoff.
 
@@ -98,7 +98,9 @@ def focus_flag(cutoff: Column) -> Column:
 def score_and_flag(joined: DataFrame, cutoff_from=value_cutoff) -> DataFrame:
     """Scores and flags for a facility-grain joined table (with the roster order column)."""
     scored = add_scores(joined)
-    cutoff = cutoff_from(scored).select("cutoff").scalar()
+    # One number, read once: the same as a scalar subquery, without re-running it per job.
+    value = cutoff_from(scored).first()["cutoff"]
+    cutoff = F.lit(None).cast("double") if value is None else F.lit(float(value))
     master = scored.withColumn("focus_flag", focus_flag(cutoff))
     return master.select(*H.MASTER_COLUMNS, H.ROSTER_ORDER)
 

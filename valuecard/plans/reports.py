@@ -6,12 +6,10 @@ scores or flags.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecard.functions import clean_id, round_half_even
+from valuecard.functions import clean_id
 from valuecard.operators.grouped import ranked_means
 from valuecard.operators.positions import with_position
 from valuecard.plans import hospital as H
@@ -34,10 +32,10 @@ def run_summary(master: DataFrame, periods: DataFrame) -> DataFrame:
         F.count_distinct(H.ID).alias("hospital_count"),
         F.count("value_score").alias("value_count"),
         F.count_if(F.col("focus_flag") != F.lit(H.OK)).alias("focus_count"),
-    )
+    ).first()
     return period_row.select(
         *[F.col(c) for c in by_feed.values()],
-        *[counts.select(c).scalar().cast("long").alias(c) for c in ("hospital_count", "value_count", "focus_count")],
+        *[F.lit(counts[c]).cast("long").alias(c) for c in ("hospital_count", "value_count", "focus_count")],
     )
 
 
@@ -145,21 +143,3 @@ def best_value_states(feeds: Feeds) -> DataFrame:
 
 def feed_periods(feeds: Feeds) -> DataFrame:
     return measure_periods(feeds)
-
-
-__all__ = [
-    "benchmarks",
-    "best_value_states",
-    "component_coverage",
-    "feed_periods",
-    "focus_breakdown",
-    "focus_list",
-    "region_benchmarks",
-    "round_half_even",
-    "run_summary",
-    "state_benchmarks",
-    "state_focus_counts",
-    "type_benchmarks",
-    "ownership_benchmarks",
-    "reduce",
-]
