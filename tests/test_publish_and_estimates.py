@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.test_sql_agreement import assert_same_rows
 from tests.test_operators import brute_quantile
-from valuecard.plans import catalog, estimates, publish
+from valuecard.plans import catalog, estimates
 from valuecard.plans import hospital as H
 from valuecard.plans.master import build_master, published, scored_facilities
 from valuecard.sources.tables import Feeds, SchemaError, read_feed_table

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from valuecard.functions.text import as_column, clean_text
+from valuecard.functions.text import clean_text
 
 _MDY = r"^([0-9]{1,2})[/]([0-9]{1,2})[/]([0-9]{4})$"
 _MDY_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"

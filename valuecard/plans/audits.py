@@ -9,19 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecard.functions import clean_id, parse_feed_date, parse_number, score_status, utrim
-from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, cleaned_and_repaired, repair_id
+from valuecard.functions import clean_id, clean_text, parse_double, parse_feed_date, parse_number, score_status, utrim
+from valuecard.functions.ids import FULL_ID_WIDTH, repair_id
 from valuecard.plans import hospital as H
-from valuecard.plans.loads import (
-    experience_load,
-    measure_filter,
-    feed_period,
-    infection_load,
-    kept_lines,
-    readmission_load,
-    roster_load,
-    spending_load,
-)
+from valuecard.plans.loads import feed_period, kept_lines, measure_filter, roster_load
 from valuecard.sources.tables import Feeds
 
 ID = H.ID
@@ -37,11 +28,18 @@ def feed_profile(feeds: Feeds) -> DataFrame:
     parts = []
     for f in H.MEASURE_FEEDS:
         df = feeds.table(f.table)
+        # The score text is cleaned once; status and value both derive from it.
         lines = df.select(
-            F.col(f.measure_col).alias("measure_id"),
-            clean_id(ID).alias("fid"),
-            score_status(f.score_col).alias("status"),
-            parse_number(f.score_col).alias("value"),
+            F.col(f.measure_col).alias("measure_id"), clean_id(ID).alias("fid"), clean_text(f.score_col).alias("t")
+        ).select("measure_id", "fid", parse_double("t").alias("value"), "t")
+        lines = lines.select(
+            "measure_id",
+            "fid",
+            "value",
+            F.when(F.col("t").isNull(), F.lit("missing"))
+            .when(F.col("value").isNotNull(), F.lit("parsed"))
+            .otherwise(F.lit("malformed"))
+            .alias("status"),
         )
         parts.append(
             lines.groupBy("measure_id").agg(
@@ -189,30 +187,60 @@ def orphan_feed_ids(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
 
 
 def join_audit(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
-    """Per feed and id mode: roster facilities matched, roster-only and feed-only ids."""
-    loaders = (
-        ("spending", lambda r: spending_load(feeds.spending, r)),
-        ("survey", lambda r: experience_load(feeds.survey, r)),
-        ("readmission", lambda r: readmission_load(feeds.visits, r)),
-        ("infection", lambda r: infection_load(feeds.infection, r)),
+    """Per feed and id mode: roster facilities matched, roster-only and feed-only ids.
+
+    A facility id is in a feed's load result when at least one of its lines qualifies (a
+    kept line; for infection, one with a usable ratio), so the result under repaired ids is
+    the repaired image of the result under cleaned ids. All ids of all tables are therefore
+    tagged once, in both modes, and one aggregation by (mode, id) gives every count: no joins.
+    """
+    feed_names = [f.name for f in H.MEASURE_FEEDS]
+    parts = [feeds.roster.select(F.lit("roster").alias("src"), clean_id(ID).alias(ID))]
+    for f in H.MEASURE_FEEDS:
+        lines = kept_lines(f, feeds.table(f.table))
+        if f.table == H.INFECTION:
+            lines = lines.where(parse_number(f.score_col).isNotNull())
+        parts.append(lines.select(F.lit(f.name).alias("src"), clean_id(ID).alias(ID)))
+    ids = _union(parts).where(F.col(ID).isNotNull())
+    both = ids.select(
+        "src",
+        F.explode(
+            F.array(
+                F.struct(F.lit("as_is").alias("mode"), F.col(ID).alias("id")),
+                F.struct(F.lit("padded").alias("mode"), repair_id(F.col(ID), width).alias("id")),
+            )
+        ).alias("m"),
+    ).select("src", "m.mode", "m.id")
+    present = both.groupBy("mode", "id").agg(
+        *[F.max(F.col("src") == F.lit(n)).alias(n) for n in ["roster", *feed_names]]
     )
-    modes: tuple[tuple[str, IdRule], ...] = (("as_is", clean_id), ("padded", cleaned_and_repaired(width)))
-    parts = []
-    for mode, rule in modes:
-        roster_ids = roster_load(feeds.roster, rule).select(ID).withColumn("__r", F.lit(True))
-        for feed, load in loaders:
-            feed_ids = load(rule).select(ID).withColumn("__f", F.lit(True))
-            both = roster_ids.join(feed_ids, ID, "full")
-            parts.append(
-                both.agg(
-                    F.lit(feed).alias("feed"),
-                    F.lit(mode).alias("mode"),
-                    F.count_if(F.col("__r") & F.col("__f")).alias("matched"),
-                    F.count_if(F.col("__r") & F.col("__f").isNull()).alias("roster_only"),
-                    F.count_if(F.col("__r").isNull() & F.col("__f")).alias("feed_only"),
-                )
+    r = F.col("roster")
+    counts = present.groupBy("mode").agg(
+        *[
+            c
+            for n in feed_names
+            for c in (
+                F.count_if(r & F.col(n)).alias(f"{n}__matched"),
+                F.count_if(r & ~F.col(n)).alias(f"{n}__roster_only"),
+                F.count_if(~r & F.col(n)).alias(f"{n}__feed_only"),
             )
-    return _union(parts).select(
+        ]
+    )
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(n).alias("feed"),
+                    F.col(f"{n}__matched").alias("matched"),
+                    F.col(f"{n}__roster_only").alias("roster_only"),
+                    F.col(f"{n}__feed_only").alias("feed_only"),
+                )
+                for n in feed_names
+            ]
+        )
+    )
+    out = counts.select("mode", rows.alias("x")).select("x.feed", "mode", "x.matched", "x.roster_only", "x.feed_only")
+    return out.select(
         "feed", "mode", *[F.col(c).cast("long").alias(c) for c in ("matched", "roster_only", "feed_only")]
     )
 
