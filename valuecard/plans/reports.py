@@ -71,7 +71,7 @@ def focus_list(master: DataFrame, with_position_col: bool = True) -> DataFrame:
     if not with_position_col:
         return flagged.orderBy(*order).select(*H.FOCUS_COLUMNS)
     ranked = with_position(flagged, order, "position")
-    return ranked.select("position", *H.FOCUS_COLUMNS)
+    return ranked.select("position", *H.FOCUS_COLUMNS).orderBy("position")
 
 
 def focus_breakdown(master: DataFrame) -> DataFrame:

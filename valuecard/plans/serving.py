@@ -132,7 +132,7 @@ def top_states(rows: DataFrame, limit: int = H.TOP_STATES) -> DataFrame:
     top = per_state.orderBy(F.col("avg_value").desc(), F.col("first_seen").asc()).limit(limit)
     # At most ``limit`` rows reach this window.
     w = Window.orderBy(F.col("avg_value").desc(), F.col("first_seen").asc())
-    return top.select(F.row_number().over(w).cast("long").alias("rank"), "state", "avg_value")
+    return top.select(F.row_number().over(w).cast("long").alias("rank"), "state", "avg_value").orderBy("rank")
 
 
 def top_states_by_ownership(serving: DataFrame, limit: int = H.TOP_STATES) -> DataFrame:
@@ -172,7 +172,7 @@ def table_page(rows: DataFrame, limit: int = H.PAGE_ROWS) -> DataFrame:
         fixed_text("quality", 1).alias("quality"),
         fixed_text("value_score", 1).alias("value_score"),
         text_or_empty("focus_flag").alias("focus_flag"),
-    )
+    ).orderBy("position")
 
 
 @dataclass(frozen=True)
@@ -205,8 +205,10 @@ def facet_values(serving: DataFrame) -> DataFrame:
     choices = stacked.where(F.col("value").isNotNull()).distinct()
     ranked = with_position(choices, [F.col("facet").asc(), F.col("value").asc()], "__pos")
     starts = ranked.groupBy("facet").agg(F.min("__pos").alias("__start"))
-    return ranked.join(starts, "facet").select(
-        "facet", "value", (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long").alias("position")
+    return (
+        ranked.join(starts, "facet")
+        .select("facet", "value", (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long").alias("position"))
+        .orderBy("facet", "position")
     )
 
 
