@@ -23,7 +23,7 @@ from valuecard.functions import (
     utrim,
 )
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
 def apply(spark, fn, values, by_name=True):

@@ -187,3 +187,35 @@ def test_empty_filter_gives_zero_counts_and_null_means(master):
     table = serving.serving_table(master)
     k = serving.filtered_kpis(table, serving.DashboardFilter(state="nowhere")).first()
     assert (k["hospitals"], k["scored"], k["avg_exp"], k["avg_mspb"], k["avg_value"]) == (0, 0, None, None, None)
+
+
+def test_csv_missing_required_header_fails(spark):
+    from valuecard.sources.tables import SchemaError
+
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(tmp, "survey.csv")
+    text = SURVEY.replace("Patient Survey Star Rating", "Star")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    with pytest.raises(SchemaError):
+        read_csv_feed(spark, path, {"Facility ID": "facility_id", "Patient Survey Star Rating": "star"})
+
+
+def test_csv_extra_columns_are_ignored_and_bom_is_dropped(spark):
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(tmp, "visits.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\ufeff" + VISITS.replace("End Date", "End Date,Extra").replace("06/30/2024\n", "06/30/2024,x\n"))
+    df = read_csv_feed(spark, path, {"Facility ID": "facility_id", "Score": "score"})
+    assert df.columns == ["line_no", "facility_id", "score"]
+    rows = df.orderBy("line_no").collect()
+    assert [r["facility_id"] for r in rows][:2] == ["010001", "100001"] and rows[0]["line_no"] == 1
+
+
+def test_state_counts_and_null_states_cover_the_roster(master):
+    from valuecard.plans import reports as R
+
+    counts = R.state_focus_counts(master).collect()
+    null_states = master.where("state is null").count()
+    assert sum(r["hospitals"] for r in counts) + null_states == master.count()
+    assert all(r["high_spend"] + r["low_value"] + r["ok"] == r["hospitals"] for r in counts)
