@@ -24,39 +24,42 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def feed_profile(feeds: Feeds) -> DataFrame:
-    """Per feed and stored measure id: lines, ids, parsed / missing / malformed scores, range."""
+    """Per feed and stored measure id: lines, ids, parsed / missing / malformed scores, range.
+
+    The four feeds are projected to the same narrow line shape and profiled by one
+    aggregation keyed on (feed, measure id).
+    """
     parts = []
     for f in H.MEASURE_FEEDS:
         df = feeds.table(f.table)
         # The score text is cleaned once; status and value both derive from it.
-        lines = df.select(
-            F.col(f.measure_col).alias("measure_id"), clean_id(ID).alias("fid"), clean_text(f.score_col).alias("t")
-        ).select("measure_id", "fid", parse_double("t").alias("value"), "t")
-        lines = lines.select(
-            "measure_id",
-            "fid",
-            "value",
-            F.when(F.col("t").isNull(), F.lit("missing"))
-            .when(F.col("value").isNotNull(), F.lit("parsed"))
-            .otherwise(F.lit("malformed"))
-            .alias("status"),
-        )
         parts.append(
-            lines.groupBy("measure_id").agg(
+            df.select(
                 F.lit(f.table).alias("feed"),
-                F.count(F.lit(1)).alias("lines"),
-                F.count_distinct("fid").alias("facilities"),
-                F.count_if(F.col("fid").isNull()).alias("null_ids"),
-                F.count_if(F.col("status") == "parsed").alias("parsed"),
-                F.count_if(F.col("status") == "missing").alias("missing"),
-                F.count_if(F.col("status") == "malformed").alias("malformed"),
-                F.min("value").alias("min_value"),
-                F.max("value").alias("max_value"),
-                F.avg("value").alias("mean_value"),
+                F.col(f.measure_col).alias("measure_id"),
+                clean_id(ID).alias("fid"),
+                clean_text(f.score_col).alias("t"),
             )
         )
+    lines = _union(parts).select("feed", "measure_id", "fid", "t", parse_double("t").alias("value"))
+    status = (
+        F.when(F.col("t").isNull(), F.lit("missing"))
+        .when(F.col("value").isNotNull(), F.lit("parsed"))
+        .otherwise(F.lit("malformed"))
+    )
+    profiled = lines.withColumn("status", status).groupBy("feed", "measure_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("fid").alias("facilities"),
+        F.count_if(F.col("fid").isNull()).alias("null_ids"),
+        F.count_if(F.col("status") == "parsed").alias("parsed"),
+        F.count_if(F.col("status") == "missing").alias("missing"),
+        F.count_if(F.col("status") == "malformed").alias("malformed"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
     counts = ("lines", "facilities", "null_ids", "parsed", "missing", "malformed")
-    return _union(parts).select(
+    return profiled.select(
         "feed", "measure_id", *[F.col(c).cast("long").alias(c) for c in counts], "min_value", "max_value", "mean_value"
     )
 
