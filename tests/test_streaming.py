@@ -104,3 +104,29 @@ def test_feed_counts_never_double(spark):
     assert_same_rows(twice, once, ["feed", "measure_id"])
     total = sum(r["lines"] for r in once)
     assert total == sum(spark.read.parquet(os.path.join(root, f"{t}.parquet")).count() for t in H.TABLES)
+
+
+def test_stream_ingest_and_quarantine_survive_reruns(spark):
+    root = data_dir("odd")
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sources, seconds = {}, []
+    for t in H.MEASURE_TABLES:
+        src = os.path.join(tmp, "src", t)
+        first, second, early, late = split_table(root, t, src)
+        pq.write_table(early, first)
+        seconds.append((second, late))
+        sources[t] = src
+    run = run_for(tmp)
+    streams.feed_stream_ingest(spark, sources, run)
+    for path, table in seconds:
+        pq.write_table(table, path)
+    lines = streams.feed_stream_ingest(spark, sources, run)
+    again = streams.feed_stream_ingest(spark, sources, run)
+    total = sum(spark.read.parquet(os.path.join(root, f"{t}.parquet")).count() for t in H.MEASURE_TABLES)
+    quarantine = spark.read.parquet(os.path.join(run.output, "quarantine"))
+    assert lines.count() == again.count()
+    assert lines.count() + quarantine.count() == total
+    assert lines.select("feed", "row_no").distinct().count() == lines.count()
+    from valuecard.functions import clean_id
+
+    assert quarantine.where(clean_id("facility_id_raw").isNotNull()).count() == 0
