@@ -204,9 +204,10 @@ def facet_values(serving: DataFrame) -> DataFrame:
     ).select("f.facet", "f.value")
     choices = stacked.where(F.col("value").isNotNull()).distinct()
     ranked = with_position(choices, [F.col("facet").asc(), F.col("value").asc()], "__pos")
+    # One row per facet (three in all), so the join never funnels a facet into one task.
     starts = ranked.groupBy("facet").agg(F.min("__pos").alias("__start"))
     return (
-        ranked.join(starts, "facet")
+        ranked.join(F.broadcast(starts), "facet")
         .select("facet", "value", (F.col("__pos") - F.col("__start") + F.lit(1)).cast("long").alias("position"))
         .orderBy("facet", "position")
     )
