@@ -60,24 +60,6 @@ KEYS = {
 }
 
 
-# Columns rounded to a number of decimals. A mean within 1e-9 of a half may round either
-# way, so these may differ by one unit in the last decimal.
-ROUNDED = {
-    "avg_exp": 2,
-    "avg_mspb": 3,
-    "avg_value": 1,
-    **{c: 3 for c in ("avg_experience", "avg_readmission", "avg_hai_sir", "avg_quality")},
-}
-BENCHMARKS = {"state_benchmarks", "region_benchmarks", "type_benchmarks", "ownership_benchmarks",
-              "best_value_states"}
-
-
-def rounded_digits(name: str, column: str) -> int | None:
-    if name in BENCHMARKS and column.startswith("avg_"):
-        return 3
-    return ROUNDED.get(column)
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in H.TABLES:
@@ -85,11 +67,9 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def same_value(a, b, digits: int | None = None) -> bool:
+def same_value(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if digits is not None and (isinstance(a, float) or isinstance(b, float)):
-        return abs(float(a) - float(b)) <= 10.0 ** -digits * 1.000001
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, (list, tuple)):
@@ -101,12 +81,12 @@ def sort_key(row: dict, keys: list[str]):
     return tuple((row[k] is None, "" if row[k] is None else row[k]) for k in keys)
 
 
-def assert_same_rows(got: list[dict], want: list[dict], keys: list[str], name: str = "") -> None:
+def assert_same_rows(got: list[dict], want: list[dict], keys: list[str]) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     got = sorted(got, key=lambda r: sort_key(r, keys))
     want = sorted(want, key=lambda r: sort_key(r, keys))
     for g, w in zip(got, want):
-        bad = [c for c in w if not same_value(g[c], w[c], rounded_digits(name, c))]
+        bad = [c for c in w if not same_value(g[c], w[c])]
         assert not bad, f"row {[g[k] for k in keys]}: {[(c, g[c], w[c]) for c in bad]}"
 
 
@@ -119,4 +99,4 @@ def test_query_matches_sql(spark, dataset, name):
     rel = duck(root).sql(BY_QUERY[name])
     want = [dict(zip(rel.columns, row)) for row in rel.fetchall()]
     assert df.columns == rel.columns
-    assert_same_rows(got, want, KEYS.get(name, ["facility_id"]), name)
+    assert_same_rows(got, want, KEYS.get(name, ["facility_id"]))

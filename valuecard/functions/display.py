@@ -8,15 +8,33 @@ from pyspark.sql import functions as F
 from valuecard.functions.text import as_column
 
 
-def round_half_even(c: Column | str, digits: int) -> Column:
-    """Scale, round half to even, unscale: NumPy's column rounding of doubles."""
+# A scaled value this close to a half counts as an exact half (1e-9 at three decimals), so
+# a mean whose last bits depend on summation order always rounds the same way.
+HALF_TOLERANCE = 1e-6
+# Beyond this magnitude every double is a whole number.
+_WHOLE = float(2**52)
+
+
+def _round(c: Column | str, digits: int, halves_to_even: bool) -> Column:
     scale = float(10**digits)
-    return F.rint(as_column(c) * F.lit(scale)) / F.lit(scale)
+    y = as_column(c) * F.lit(scale)
+    floor = F.when(F.abs(y) < F.lit(_WHOLE), F.floor(y).cast("double")).otherwise(y)
+    near_half = F.abs(y - floor - F.lit(0.5)) < F.lit(HALF_TOLERANCE)
+    if halves_to_even:
+        half = F.when(F.pmod(floor, F.lit(2.0)) == 0, floor).otherwise(floor + F.lit(1.0))
+    else:
+        half = F.when(y > 0, floor + F.lit(1.0)).otherwise(floor)
+    return F.when(near_half, half).otherwise(F.rint(y)) / F.lit(scale)
+
+
+def round_half_even(c: Column | str, digits: int) -> Column:
+    """Round to ``digits`` decimals, halves to even (NumPy's column rounding of doubles)."""
+    return _round(c, digits, halves_to_even=True)
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:
-    """Round exact halves away from zero, as browsers do when fixing decimals."""
-    return F.round(as_column(c), digits)
+    """Round to ``digits`` decimals, halves away from zero (as browsers fix decimals)."""
+    return _round(c, digits, halves_to_even=False)
 
 
 def fixed_text(c: Column | str, digits: int, null_text: str = "-") -> Column:

@@ -68,12 +68,25 @@ def region(x: str) -> str:
     return f"(CASE {arms} ELSE 'Other' END)"
 
 
+def _round(x: str, d: int, even: bool) -> str:
+    y = f"(({x}) * {10 ** d}.0)"
+    fl = f"floor({y})"
+    half = f"(CASE WHEN {fl} % 2 = 0 THEN {fl} ELSE {fl} + 1 END)" if even else f"(CASE WHEN {y} > 0 THEN {fl} + 1 ELSE {fl} END)"
+    return f"((CASE WHEN abs({y} - {fl} - 0.5) < 1e-6 THEN {half} ELSE round_even({y}, 0) END) / {10 ** d}.0)"
+
+
 def half_even(x: str, d: int) -> str:
-    return f"(round_even(({x}) * {10 ** d}.0, 0) / {10 ** d}.0)"
+    return _round(x, d, True)
 
 
 def half_up(x: str, d: int) -> str:
-    return f"round({x}, {d})"
+    return _round(x, d, False)
+
+
+def mean3(x: str) -> str:
+    """Mean of 3-decimal values as exact integer thousandths."""
+    k = f"CAST(round_even(({x}) * 1000.0, 0) AS BIGINT)"
+    return f"(CAST(sum({k}) AS DOUBLE) / CAST(count({k}) AS DOUBLE) / 1000.0)"
 
 
 _TEXT = H.ROSTER_TEXT
@@ -448,9 +461,9 @@ SERVING_TABLE_SQL = _with(_SERVING_CTE, f"SELECT {', '.join(H.SERVING_COLUMNS)}
 
 def _kpis(where: str = "TRUE", rnd=half_up) -> str:
     return f"""SELECT CAST(count(*) AS BIGINT) AS hospitals, CAST(count(value_score) AS BIGINT) AS scored,
-  {rnd('avg(CASE WHEN value_score IS NOT NULL THEN experience_star END)', 2)} AS avg_exp,
-  {rnd('avg(CASE WHEN value_score IS NOT NULL THEN mspb END)', 3)} AS avg_mspb,
-  {rnd('avg(value_score)', 1)} AS avg_value
+  {rnd(mean3('CASE WHEN value_score IS NOT NULL THEN experience_star END'), 2)} AS avg_exp,
+  {rnd(mean3('CASE WHEN value_score IS NOT NULL THEN mspb END'), 3)} AS avg_mspb,
+  {rnd(mean3('value_score'), 1)} AS avg_value
 FROM serving WHERE {where}"""
 
 
@@ -476,8 +489,8 @@ CROSS_FILTER_SQL = _with(
 
 TOP_STATES_SQL = _with(
     _SERVING_CTE
-    + """,
-g AS (SELECT state, avg(value_score) AS avg_value, min(roster_order) AS first_seen FROM serving
+    + f""",
+g AS (SELECT state, {mean3('value_score')} AS avg_value, min(roster_order) AS first_seen FROM serving
       WHERE value_score IS NOT NULL AND state IS NOT NULL AND state <> '' GROUP BY state)""",
     """SELECT CAST(row_number() OVER (ORDER BY avg_value DESC, first_seen) AS BIGINT) AS rank, state, avg_value
 FROM g ORDER BY avg_value DESC, first_seen LIMIT 15""",
@@ -485,8 +498,8 @@ FROM g ORDER BY avg_value DESC, first_seen LIMIT 15""",
 
 TOP_STATES_BY_OWNERSHIP_SQL = _with(
     _SERVING_CTE
-    + """,
-g AS (SELECT hospital_ownership AS ownership, state, avg(value_score) AS avg_value, min(roster_order) AS first_seen
+    + f""",
+g AS (SELECT hospital_ownership AS ownership, state, {mean3('value_score')} AS avg_value, min(roster_order) AS first_seen
       FROM serving WHERE value_score IS NOT NULL AND state IS NOT NULL AND state <> ''
         AND hospital_ownership IS NOT NULL AND hospital_ownership <> '' GROUP BY hospital_ownership, state),
 r AS (SELECT *, row_number() OVER (PARTITION BY ownership ORDER BY avg_value DESC, first_seen) AS rank FROM g)""",
@@ -495,7 +508,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ownership ORDER BY avg_value DES
 
 
 def _fixed(x: str, d: int) -> str:
-    return f"coalesce(format('{{:.{d}f}}', round({x}, {d}) + 0.0), '-')"
+    return f"coalesce(format('{{:.{d}f}}', {half_up(x, d)} + 0.0), '-')"
 
 
 TABLE_PAGE_SQL = _with(
@@ -525,9 +538,9 @@ SELECT CASE WHEN grouping(state) = 0 THEN state ELSE '' END AS state,
        CASE WHEN grouping(hospital_ownership) = 0 THEN hospital_ownership ELSE '' END AS ownership,
        CASE WHEN grouping(hospital_type) = 0 THEN hospital_type ELSE '' END AS type,
        CAST(count(*) AS BIGINT) AS hospitals, CAST(count(value_score) AS BIGINT) AS scored,
-       {half_up('avg(CASE WHEN value_score IS NOT NULL THEN experience_star END)', 2)} AS avg_exp,
-       {half_up('avg(CASE WHEN value_score IS NOT NULL THEN mspb END)', 3)} AS avg_mspb,
-       {half_up('avg(value_score)', 1)} AS avg_value,
+       {half_up(mean3('CASE WHEN value_score IS NOT NULL THEN experience_star END'), 2)} AS avg_exp,
+       {half_up(mean3('CASE WHEN value_score IS NOT NULL THEN mspb END'), 3)} AS avg_mspb,
+       {half_up(mean3('value_score'), 1)} AS avg_value,
        grouping(state) AS gs, grouping(hospital_ownership) AS go, grouping(hospital_type) AS gt,
        state AS s0, hospital_ownership AS o0, hospital_type AS t0
 FROM serving GROUP BY CUBE (state, hospital_ownership, hospital_type))

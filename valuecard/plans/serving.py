@@ -41,7 +41,8 @@ def published_serving(serving: DataFrame) -> DataFrame:
 
 def thousandths_mean(c: Column) -> Column:
     """Mean of 3-decimal values, summed exactly as integer thousandths."""
-    return F.avg(F.rint(c * F.lit(1000.0)).cast("long")) / F.lit(1000.0)
+    k = F.rint(c * F.lit(1000.0)).cast("long")
+    return F.try_divide(F.sum(k).cast("double"), F.count(k).cast("double")) / F.lit(1000.0)
 
 
 @dataclass(frozen=True)
