@@ -46,4 +46,6 @@ def recommended_conf(cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(max(8, 2 * cores)),
         "spark.sql.session.timeZone": "UTC",
+        # Checkpoints of facility tables are removed once their DataFrames are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
