@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,29 +45,51 @@ def read_feed_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return check_text_schema(df, table, H.REQUIRED_COLUMNS[table])
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The five raw inputs of one scorecard build."""
+    """The five raw inputs of one scorecard build.
 
-    roster: DataFrame
-    spending: DataFrame
-    survey: DataFrame
-    visits: DataFrame
-    infection: DataFrame
+    Each table is a DataFrame, or a function returning one; a function is called the first
+    time the table is used, so a job reads only the tables it needs.
+    """
+
+    def __init__(self, roster, spending, survey, visits, infection):
+        self._tables = dict(zip(H.TABLES, (roster, spending, survey, visits, infection)))
 
     @classmethod
     def read_parquet(cls, spark: SparkSession, root: str) -> Feeds:
-        """Read ``<root>/<table>.parquet`` for each of the five tables."""
-        return cls(*(read_feed_table(spark, table_path(root, t), t) for t in H.TABLES))
+        """Read ``<root>/<table>.parquet`` for each of the five tables, when first used."""
+
+        def reader(table: str):
+            return lambda: read_feed_table(spark, table_path(root, table), table)
+
+        return cls(*(reader(t) for t in H.TABLES))
 
     def table(self, name: str) -> DataFrame:
-        return {
-            H.ROSTER: self.roster,
-            H.SPENDING: self.spending,
-            H.SURVEY: self.survey,
-            H.VISITS: self.visits,
-            H.INFECTION: self.infection,
-        }[name]
+        value = self._tables[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._tables[name] = value
+        return value
+
+    @property
+    def roster(self) -> DataFrame:
+        return self.table(H.ROSTER)
+
+    @property
+    def spending(self) -> DataFrame:
+        return self.table(H.SPENDING)
+
+    @property
+    def survey(self) -> DataFrame:
+        return self.table(H.SURVEY)
+
+    @property
+    def visits(self) -> DataFrame:
+        return self.table(H.VISITS)
+
+    @property
+    def infection(self) -> DataFrame:
+        return self.table(H.INFECTION)
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(t, self.table(t)) for t in H.TABLES]
