@@ -96,15 +96,22 @@ def facility_extract(master: DataFrame) -> DataFrame:
     return master.select(*H.EXTRACT_COLUMNS)
 
 
-def write_bi_extract(master: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the three reporting tables as CSV with published headers at fixed paths."""
+def write_bi_extract(
+    master: DataFrame, out_dir: str, focus: DataFrame | None = None, bench: DataFrame | None = None
+) -> dict[str, str]:
+    """Write the three reporting tables as CSV with published headers at fixed paths.
+
+    ``focus`` and ``bench`` may be the already published focus list and state benchmarks
+    of the same master; otherwise they are derived from it.
+    """
     root = _path(out_dir, "bi_extract")
     paths = {n: _path(root, n) for n in ("facilities", "focus_list", "state_benchmarks")}
     headers = {**H.MASTER_HEADERS, "state": "State"}
     write_csv(facility_extract(master), paths["facilities"], headers)
-    focus = focus_list(master).orderBy("position").drop("position")
-    write_csv(focus, paths["focus_list"], headers)
-    bench = state_benchmarks(master).orderBy(F.col("rank").asc_nulls_last(), "state").drop("rank")
+    focus = focus_list(master) if focus is None else focus
+    write_csv(focus.orderBy("position").drop("position"), paths["focus_list"], headers)
+    bench = state_benchmarks(master) if bench is None else bench
+    bench = bench.orderBy(F.col("rank").asc_nulls_last(), "state").drop("rank")
     write_csv(bench, paths["state_benchmarks"], H.BENCHMARK_HEADERS)
     return paths
 
@@ -129,7 +136,10 @@ def scorecard_build(feeds: Feeds, out_dir: str) -> BuildOutputs:
     write_parquet(state_benchmarks(master), paths["state_benchmarks"])
     write_parquet(focus_list(master), paths["focus_list"])
     write_parquet(run_summary(master, measure_periods(feeds)), paths["run_summary"])
-    paths.update(write_bi_extract(master, out_dir))
+    spark = master.sparkSession
+    published_focus = spark.read.parquet(paths["focus_list"])
+    published_bench = spark.read.parquet(paths["state_benchmarks"])
+    paths.update(write_bi_extract(master, out_dir, published_focus, published_bench))
     return BuildOutputs(published(master), paths)
 
 
