@@ -43,10 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--q", default="")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"valuecard-{args.job}")
-    for key, value in recommended_conf(8).items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        builder = SparkSession.builder.appName(f"valuecard-{args.job}")
+        for key, value in recommended_conf(8).items():
+            builder = builder.config(key, value)
+        spark = builder.getOrCreate()
 
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
