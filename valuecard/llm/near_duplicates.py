@@ -8,8 +8,9 @@ links that hold, directly or through others.
 Large groups of copies don't multiply. Documents with equal sets are one. Each document is
 first held against one central document that it shares bands with, which joins most of a
 group by as many pairs as it has members. Only documents that share a band and are still
-in different groups are then paired with each other, if their counts of shingles that no
-other such document has permit a link at all.
+in different groups are then compared with each other, where the counts of shingles that
+others have too permit a link at all. That join tests the full sets itself, so it makes no
+rows for pairs that aren't linked.
 """
 
 from __future__ import annotations
@@ -128,12 +129,16 @@ def estimate(a: str, b: str, n_hashes: int) -> Column:
     return 1 - unlike / (n_hashes * 0.75)
 
 
+def _similar(a: str, b: str, percent: int) -> Column:
+    """Whether two full shingle sets are similar enough."""
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full shingle sets are similar enough."""
     one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "uv")
-    both = pairs.join(one, "u").join(other, "v")
-    common = F.size(F.array_intersect("of_u", "of_v"))
-    return both.where(100 * common >= percent * (F.size("of_u") + F.size("of_v") - common)).select("u", "v")
+    return pairs.join(one, "u").join(other, "v").where(_similar("of_u", "of_v", percent)).select("u", "v")
 
 
 def _central_pairs(crowded: DataFrame) -> DataFrame:
@@ -143,8 +148,8 @@ def _central_pairs(crowded: DataFrame) -> DataFrame:
     return shared.groupBy("u").agg(F.max(F.struct("times", "v")).getField("v").getField("node").alias("v"))
 
 
-def _remaining_pairs(crowded: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataFrame, settings: Settings) -> DataFrame:
-    """Nodes that share a band but no group so far, if they can be similar enough."""
+def _remaining_links(crowded: DataFrame, nodes: DataFrame, sets: DataFrame, found: DataFrame, settings: Settings) -> DataFrame:
+    """Links between nodes that share a band but no group so far."""
     grouped = crowded.select("band", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_bands = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("band")
     grouped = grouped.join(mixed_bands, "band", "left_semi").checkpoint()
@@ -154,14 +159,14 @@ def _remaining_pairs(crowded: DataFrame, nodes: DataFrame, sets: DataFrame, foun
     single = theirs.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     able = nodes.join(single, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
     able = able.where(100 * F.col("common") >= settings.percent * F.col("n_shingles")).select("node", "n_shingles", "common", "bits")
-    rows = grouped.join(able, "node").checkpoint()
+    rows = grouped.join(able.join(sets, "node"), "node")
 
     a, b = rows.alias("a"), rows.alias("b")
     most = F.least("a.common", "b.common")
     possible = 100 * most >= settings.percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)
     likely = estimate("a.bits", "b.bits", settings.bands * settings.rows) >= settings.least_estimate
     met = (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, met & possible & likely).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    return a.join(b, met & possible & likely & _similar("a.shingles", "b.shingles", settings.percent)).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Settings = Settings()) -> DataFrame:
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     sets = map_texts(some, "text", _shingle_lists(settings.shingle_words), "shingles array<long>", ["node"]).select("input.node", "shingles").checkpoint()
 
     found = components(_confirmed(_central_pairs(crowded), sets, settings.percent)).checkpoint()
-    more = _confirmed(_remaining_pairs(crowded, nodes, sets, found, settings), sets, settings.percent)
+    more = _remaining_links(crowded, nodes, sets, found, settings)
     component_of = lambda x: more.select(F.col("u"), F.col("v")).join(found.withColumnRenamed("node", x), x, "left")
     merged = component_of("u").select(F.coalesce("component", "u").alias("u"), "v").join(found.withColumnRenamed("node", "v"), "v", "left")
     joined = components(merged.select("u", F.coalesce("component", "v").alias("v")))
