@@ -50,10 +50,10 @@ def _ngrams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def target_ids(labels: DataFrame, key: str, good: str, settings: Settings) -> DataFrame:
-    """A bounded sample of the documents labelled good: the key, and whether it is held out."""
-    ids = labels.where(column(good) == 1).select(column(key).alias("key")).where("key is not null").distinct()
-    mixed_up = F.xxhash64("key", F.lit(settings.seed))
-    return ids.orderBy(mixed_up, "key").limit(settings.max_labelled).select("key", (F.pmod(mixed_up, F.lit(2)) == 1).alias("held_out"))
+    """A bounded sample of the documents labelled good: the key as ``target``, and whether it is held out."""
+    ids = labels.where(column(good) == 1).select(column(key).alias("target")).where("target is not null").distinct()
+    mixed_up = F.xxhash64("target", F.lit(settings.seed))
+    return ids.orderBy(mixed_up, "target").limit(settings.max_labelled).select("target", (F.pmod(mixed_up, F.lit(2)) == 1).alias("held_out"))
 
 
 def fit(docs: DataFrame, targets: DataFrame, key: str, text: str, settings: Settings) -> np.ndarray:
@@ -71,8 +71,9 @@ def fit(docs: DataFrame, targets: DataFrame, key: str, text: str, settings: Sett
         used = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, total[0][used], total[1][used])], ["bucket", "corpus", "target"])
 
-    marked = docs.join(F.broadcast(targets.where("not held_out")), column(key) == F.col("key"), "left")
-    marked = marked.select(column(text).cast("string").alias("text"), F.col("key").isNotNull().alias("chosen"))
+    rows = docs.select(column(key).alias("id"), column(text).cast("string").alias("text"))
+    marked = rows.join(F.broadcast(targets.where("not held_out")), F.col("id") == F.col("target"), "left")
+    marked = marked.select("text", F.col("target").isNotNull().alias("chosen"))
     counted = marked.mapInArrow(count, "bucket long, corpus long, target long").groupBy("bucket").agg(F.sum("corpus"), F.sum("target"))
     total = np.zeros((2, buckets))
     for bucket, corpus, target in counted.toLocalIterator():
@@ -155,7 +156,7 @@ def fit_sampler(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     ratios = fit(docs, targets, key, text, settings)
     weights = weigh(docs, ratios, text, [key], settings).select(F.col("input").getField(key).alias(key), "log_weight")
     weights = weights.withColumn("draw", _draw(key, settings.seed)).checkpoint()
-    held_out = weights.join(F.broadcast(targets.where("held_out")), column(key) == F.col("key"), "left_semi")
+    held_out = weights.join(F.broadcast(targets.where("held_out")), column(key) == F.col("target"), "left_semi")
     lightest = held_out.agg(F.percentile("log_weight", F.lit(1 - settings.target_share))).first()[0]
     k = 0 if lightest is None else weights.where(F.col("log_weight") >= lightest - settings.slack).count()
     threshold = kth_largest(weights, "draw", k) if k else -np.inf

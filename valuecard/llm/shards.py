@@ -33,6 +33,8 @@ class Settings:
     bundles: int = 128
     #: Share of a shard that a group may take; larger ones are split.
     largest: float = 0.9
+    #: Parts for each shard's worth of a split group. Small parts leave room for a balance.
+    parts: int = 32
 
 
 def place(loads: np.ndarray, shards: int) -> np.ndarray:
@@ -74,7 +76,7 @@ def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", tokens: Colu
     # At most one group in each dimension and bundle is larger than a bundle.
     share = F.greatest(*[F.col(n) * settings.shards / total for n, total in zip(LOADS, totals, strict=True)])
     large = sized.groupBy("group").agg(*sums).withColumn("share", share).where(F.col("share") * settings.bundles > 1)
-    large = large.select("group", F.ceil(F.col("share") / settings.largest).alias("parts")).checkpoint()
+    large = large.select("group", F.when(F.col("share") > settings.largest, F.ceil(F.col("share") * settings.parts)).otherwise(1).alias("parts")).checkpoint()
     bundled = F.pmod("group", F.lit(settings.shards * settings.bundles))
     unit = F.when(F.col("parts").isNull(), F.struct(bundled.alias("of"), F.lit(-1).cast("long").alias("part")))
     unit = unit.otherwise(F.struct(F.col("group").alias("of"), F.pmod(F.xxhash64("_key"), F.col("parts")).alias("part")))
