@@ -83,3 +83,15 @@ def test_display_text_and_rounding(spark):
     assert [r[0] for r in df.select(round_half_even("x", 3)).collect()][:3] == [59.25, 4.0, None]
     halves = spark.createDataFrame([(0.125,), (0.375,), (2.5,)], "x double")
     assert [r[0] for r in halves.select(round_half_even("x", 2)).collect()] == [0.12, 0.38, 2.5]
+
+
+def test_display_rounds_the_stored_value(spark):
+    # 72.35 and 1.45 are stored as slightly less than they read, 59.25 exactly.
+    values = [72.35, 1.45, 59.25, -72.35, -59.25, 0.05, 1e20, 99.95, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] for r in df.select(fixed_text("x", 1)).collect()] == ["72.3", "1.4", "59.3", "-72.3", "-59.3", "0.1", "100000000000000000000.0", "100.0", "0.0"]
+
+
+def test_only_whole_digit_ids_are_padded(spark):
+    df = spark.createDataFrame([("12",), ("12\n",), ("1a",), (None,)], "id string")
+    assert [r[0] for r in df.select(repair_id("id")).collect()] == ["0000000012", "12\n", "1a", None]

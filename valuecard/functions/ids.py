@@ -36,7 +36,7 @@ def repair_id(c: Column | str, width: int = FULL_ID_WIDTH) -> Column:
     The repair is idempotent.
     """
     c = as_column(c)
-    short_digits = c.rlike(r"^[0-9]+$") & (F.length(c) < F.lit(width))
+    short_digits = c.rlike(r"^[0-9]+\z") & (F.length(c) < F.lit(width))
     return F.when(short_digits, F.lpad(c, width, "0")).otherwise(c)
 
 

@@ -1,11 +1,10 @@
 """Global positions and ranks without funnelling unbounded data through one task.
 
 A window with ``ORDER BY`` and no ``PARTITION BY`` moves every row into a single partition.
-That is only done after a count proves the frame small (``single_task_rows``). Beyond that
-bound the frame is range-sorted across partitions, materialised once with a reliable
-checkpoint (so recomputation after a lost executor cannot change partition boundaries), and
-each row's position is its partition's offset plus its index inside the partition. Only
-one count per partition ever meets in one place.
+Here a frame is range-sorted across partitions instead and materialised once with a reliable
+checkpoint (so recomputation after a lost executor cannot change partition boundaries). Each
+row's position is its partition's offset plus its index inside the partition. Only one count
+per partition ever meets in one place. Ranks sort distinct values, so ties can't pile up.
 """
 
 from __future__ import annotations
@@ -22,22 +21,12 @@ _MID = "__mid"
 _OFF = "__off"
 _CNT = "__cnt"
 
+# Equal values are spread over this many tasks when their rank is joined back.
+_SALTS = 16
 
-# Frames up to this many rows are small enough to be ordered by a single task.
-SINGLE_TASK_ROWS = 1_000_000
 
-
-def with_position(
-    df: DataFrame, order: Sequence[Column], name: str = "position", single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in the given order; make the order total for a stable result."""
-    if single_task_rows > 0 and df.count() <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return distributed_position(df, order, name)
-
-
-def distributed_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Positions for frames of any size: sort across partitions, then add partition offsets."""
     checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumns(
@@ -55,19 +44,31 @@ def distributed_position(df: DataFrame, order: Sequence[Column], name: str = "po
     )
 
 
-def with_rank_desc(
-    df: DataFrame, value: str, tie: Sequence[Column], name: str = "rank", single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def value_offsets(df: DataFrame, value: str, descending: bool = False) -> DataFrame:
+    """Each distinct non-null ``value`` with its count ``n`` and the rows ``before`` it in order."""
+    checkpoint_dir(df.sparkSession)
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.orderBy(v.desc() if descending else v.asc()).checkpoint(eager=True)
+    tagged = ordered.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy(_PID).agg(F.sum("n").alias(_CNT))
+    offsets = sums.select(_PID, F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
+    inside = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
+    running = F.col(_OFF) + F.coalesce(F.sum("n").over(inside), F.lit(0))
+    return tagged.join(F.broadcast(offsets), _PID).select(value, "n", running.alias("before"))
+
+
+def with_rank_desc(df: DataFrame, value: str, tie: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``1 + number of rows with a strictly larger value``; null where the value is null.
 
-    ``tie`` orders rows within equal values and only makes the positions reproducible; equal
-    values always share a rank.
+    Equal values share a rank. ``tie`` tells their rows apart, so that many of them are
+    spread over tasks; rows without a value take no part in the join.
     """
-    v = F.col(value)
-    if single_task_rows > 0 and df.count() <= single_task_rows:
-        w = Window.orderBy(v.desc_nulls_last())
-        return df.withColumn(name, F.when(v.isNotNull(), F.rank().over(w)).cast("long"))
-    pos = "__pos"
-    ranked = distributed_position(df, [v.desc_nulls_last(), *tie], pos)
-    firsts = ranked.where(F.col(value).isNotNull()).groupBy(value).agg(F.min(pos).alias(name))
-    return ranked.join(firsts, value, "left").drop(pos)
+    salt = "__salt"
+    ranks = value_offsets(df, value, descending=True).select(
+        value, (F.col("before") + 1).cast("long").alias(name), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias(salt)
+    )
+    salted = df.where(F.col(value).isNotNull()).withColumn(salt, F.pmod(F.xxhash64(*tie), F.lit(_SALTS)).cast("int"))
+    ranked = salted.join(ranks, [value, salt]).select(*df.columns, name)
+    return ranked.unionByName(df.where(F.col(value).isNull()).withColumn(name, F.lit(None).cast("long")))

@@ -1,9 +1,9 @@
 """Exact and estimated quantiles as one-row frames.
 
 Spark's exact ``percentile`` aggregate merges every distinct value in a single task. The
-exact quantile here sorts the values across partitions instead (see
-:func:`valuecard.operators.positions.with_position`) and picks the two neighbouring order
-statistics, so no task holds more than its share of the values.
+exact quantile here counts the rows of each distinct value, sorts those across partitions
+and picks the two neighbouring order statistics, so neither many values nor many equal ones
+meet in one task.
 """
 
 from __future__ import annotations
@@ -11,66 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuecard.operators.positions import SINGLE_TASK_ROWS, distributed_position
+from valuecard.operators.positions import value_offsets
 
 
-def _interpolate(n, lo, hi, q: float):
-    h = F.lit(float(q)) * (n - F.lit(1)).cast("double")
-    frac = h - F.floor(h)
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(frac == 0, lo)
-        .otherwise(lo + frac * (hi - lo))
-    )
-
-
-def exact_quantile(
-    df: DataFrame,
-    col: str,
-    q: float,
-    count_name: str = "n",
-    name: str = "quantile",
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
+def exact_quantile(df: DataFrame, col: str, q: float, count_name: str = "n", name: str = "quantile") -> DataFrame:
     """One row: the count of non-null values and their ``q`` quantile, linearly interpolated.
 
     With the values sorted as x[0..n-1] and h = q (n - 1), the quantile is
     x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]); null when n is 0.
     """
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    if single_task_rows > 0 and values.count() <= single_task_rows:
-        # Proven small: one task sorts the values.
-        agg = values.agg(F.count(F.lit(1)).alias(count_name), F.sort_array(F.collect_list("v")).alias("xs"))
-        n_col = F.col(count_name)
-        k = F.floor(F.lit(float(q)) * (n_col - F.lit(1)).cast("double")).cast("int")
-        lo = F.try_element_at(F.col("xs"), k + 1)
-        hi = F.try_element_at(F.col("xs"), k + 2)
-        return agg.select(n_col.cast("long").alias(count_name), _interpolate(n_col, lo, hi, q).alias(name))
-    n = values.agg(F.count(F.lit(1))).scalar()
-    h = F.lit(float(q)) * (n - F.lit(1)).cast("double")
-    lower = F.floor(h)
-    ranked = distributed_position(values, [F.col("v").asc()], "pos")
-    marked = ranked.select(
-        "v", (F.col("pos") == lower + 1).alias("is_lo"), (F.col("pos") == lower + 2).alias("is_hi")
-    )
-    picked = marked.agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.max(F.when(F.col("is_lo"), F.col("v"))).alias("lo"),
-        F.max(F.when(F.col("is_hi"), F.col("v"))).alias("hi"),
-    )
-    value = _interpolate(F.col(count_name), F.col("lo"), F.col("hi"), q)
-    return picked.select(F.col(count_name).cast("long").alias(count_name), value.alias(name))
+    ordered = value_offsets(df.select(F.col(col).alias("v")), "v").checkpoint(eager=True)
+    n = ordered.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    h = float(q) * max(n - 1, 0)
+    k = int(h)
+
+    def at(i: int):
+        return F.max(F.when((F.col("before") <= i) & (F.col("before") + F.col("n") > i), F.col("v")))
+
+    picked = ordered.agg(at(k).alias("lo"), at(k + 1).alias("hi"))
+    value = F.col("lo") if h == k else F.col("lo") + F.lit(h - k) * (F.col("hi") - F.col("lo"))
+    return picked.select(F.lit(n).cast("long").alias(count_name), value.alias(name))
 
 
 def approx_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000,
                     count_name: str = "n", name: str = "quantile") -> DataFrame:
     """One row: the exact count and a sketch estimate of the ``q`` quantile.
 
-    The estimate's rank error is at most ``count / accuracy``; it merges map-side, so it
-    stays cheap for any number of values.
+    The sketch merges map-side, so it stays cheap for any number of values. It is asked for
+    the two order statistics that the exact quantile lies between; each one's rank error is
+    at most ``count / accuracy``, and few values are met exactly.
     """
-    v = F.col(col)
-    return df.where(v.isNotNull()).agg(
-        F.count(F.lit(1)).cast("long").alias(count_name),
-        F.percentile_approx(v, float(q), accuracy).alias(name),
-    )
+    values = df.where(F.col(col).isNotNull())
+    n = values.count()
+    h = float(q) * max(n - 1, 0)
+    fractions = [min((int(h) + i + 0.5) / max(n, 1), 1.0) for i in (0, 1)]
+    sketch = values.agg(F.percentile_approx(col, fractions, accuracy).alias("x"))
+    lo, hi = F.get("x", F.lit(0)), F.get("x", F.lit(1))
+    return sketch.select(F.lit(n).cast("long").alias(count_name), (lo + F.lit(h - int(h)) * (hi - lo)).alias(name))

@@ -292,8 +292,13 @@ def dashboard_refresh_slice(spark: SparkSession, root: str, state: str = "", own
 
 
 def dashboard_refresh(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-                      hospital_type: str = "", q: str = "") -> DataFrame:
-    return dashboard_refresh_slice(spark, root, state, ownership, hospital_type, q).kpis
+                      hospital_type: str = "", q: str = "", out_dir: str | None = None) -> DataFrame:
+    """Return the figures of one filter; write its page, chart points and top states as tables."""
+    shown = dashboard_refresh_slice(spark, root, state, ownership, hospital_type, q)
+    out = _out(spark, out_dir, "dashboard_refresh")
+    for name in ("table_page", "scatter_series", "top_states"):
+        write_parquet(getattr(shown, name), publish._path(out, name))
+    return shown.kpis
 
 
 def facet_kpi_cube(spark: SparkSession, root: str) -> DataFrame:

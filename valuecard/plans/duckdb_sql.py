@@ -72,7 +72,7 @@ def _round(x: str, d: int, even: bool) -> str:
     y = f"(({x}) * {10 ** d}.0)"
     fl = f"floor({y})"
     half = f"(CASE WHEN {fl} % 2 = 0 THEN {fl} ELSE {fl} + 1 END)" if even else f"(CASE WHEN {y} > 0 THEN {fl} + 1 ELSE {fl} END)"
-    return f"((CASE WHEN abs({y} - {fl} - 0.5) < 1e-6 THEN {half} ELSE round_even({y}, 0) END) / {10 ** d}.0)"
+    return f"((CASE WHEN abs({y} - {fl} - 0.5) < 1e-9 * {10 ** d} THEN {half} ELSE round_even({y}, 0) END) / {10 ** d}.0)"
 
 
 def half_even(x: str, d: int) -> str:
@@ -84,8 +84,8 @@ def half_up(x: str, d: int) -> str:
 
 
 def mean3(x: str) -> str:
-    """Mean of 3-decimal values as exact integer thousandths."""
-    k = f"CAST(round_even(({x}) * 1000.0, 0) AS BIGINT)"
+    """Mean of 3-decimal values as whole thousandths."""
+    k = f"round_even(({x}) * 1000.0, 0)"
     return f"(CAST(sum({k}) AS DOUBLE) / CAST(count({k}) AS DOUBLE) / 1000.0)"
 
 
@@ -508,7 +508,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ownership ORDER BY avg_value DES
 
 
 def _fixed(x: str, d: int) -> str:
-    return f"coalesce(format('{{:.{d}f}}', {half_up(x, d)} + 0.0), '-')"
+    """Fixed decimals by the exact decimal expansion of the double, halves away from zero."""
+    exact = f"CAST(printf('%.25f', abs({x})) AS DECIMAL(38, 25))"
+    rounded = f"(CASE WHEN {x} < 0 THEN -1 ELSE 1 END) * CAST(round({exact}, {d}) AS DOUBLE)"
+    return f"coalesce(format('{{:.{d}f}}', {rounded} + 0.0), '-')"
 
 
 TABLE_PAGE_SQL = _with(

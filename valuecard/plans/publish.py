@@ -56,7 +56,7 @@ def write_master_csv(master: DataFrame, path: str) -> None:
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a master CSV back by header name with the master's types."""
     headers = {h: c for c, h in H.MASTER_HEADERS.items()}
-    df = read_csv_feed(spark, path, headers, multi_line=True, order_name=None)
+    df = read_csv_feed(spark, path, headers, multi_line=True, order_name=None, null_markers=False)
     return df.select(*[F.col(c).cast(MASTER_TYPES[c]).alias(c) for c in H.MASTER_COLUMNS])
 
 

@@ -40,9 +40,9 @@ def published_serving(serving: DataFrame) -> DataFrame:
 
 
 def thousandths_mean(c: Column) -> Column:
-    """Mean of 3-decimal values, summed exactly as integer thousandths."""
-    k = F.rint(c * F.lit(1000.0)).cast("long")
-    return F.try_divide(F.sum(k).cast("double"), F.count(k).cast("double")) / F.lit(1000.0)
+    """Mean of 3-decimal values, summed as whole thousandths: exact while the sum is below 2^53."""
+    k = F.rint(c * F.lit(1000.0))
+    return F.try_divide(F.sum(k), F.count(k).cast("double")) / F.lit(1000.0)
 
 
 @dataclass(frozen=True)
@@ -220,18 +220,18 @@ def facet_kpi_cube(serving: DataFrame) -> DataFrame:
     cube = serving.cube(*[c for _, c in facets]).agg(
         *_kpi_aggs(half_even=False), *[F.grouping(c).alias(f"__g_{n}") for n, c in facets]
     )
-    usable = F.lit(True)
+    # The row with every facet open comes from a plain aggregate, which an empty table has too.
+    usable = F.lit(False)
+    for n, _ in facets:
+        usable = usable | (F.col(f"__g_{n}") == 0)
     for n, c in facets:
         fixed = F.col(f"__g_{n}") == 0
         usable = usable & (~fixed | (F.col(c).isNotNull() & (F.col(c) != F.lit(""))))
-    return cube.where(usable).select(
-        *[F.when(F.col(f"__g_{n}") == 0, F.col(c)).otherwise(F.lit("")).alias(n) for n, c in facets],
-        "hospitals",
-        "scored",
-        "avg_exp",
-        "avg_mspb",
-        "avg_value",
+    figures = ["hospitals", "scored", "avg_exp", "avg_mspb", "avg_value"]
+    fixed_any = cube.where(usable).select(
+        *[F.when(F.col(f"__g_{n}") == 0, F.col(c)).otherwise(F.lit("")).alias(n) for n, c in facets], *figures
     )
+    return kpis(serving).select(*[F.lit("").alias(n) for n, _ in facets], *figures).unionByName(fixed_any)
 
 
 def json_records(serving: DataFrame) -> DataFrame:

@@ -77,12 +77,14 @@ def read_csv_feed(
     blank_first_header: str | None = None,
     multi_line: bool = True,
     order_name: str | None = "line_no",
+    null_markers: bool = True,
 ) -> DataFrame:
     """Read a CSV feed by header name, all columns as text, with its line numbers.
 
     ``columns`` maps published header names to column names; headers outside it are
     ignored, and a missing ``required`` header fails the read. The read rule nulls
-    reader null markers in every column. With ``order_name`` None no line numbers are made.
+    reader null markers in every column; without ``null_markers`` only empty fields are null.
+    With ``order_name`` None no line numbers are made.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     headers = [_repair_header(c, i, blank_first_header) for i, c in enumerate(raw.columns)]
@@ -94,7 +96,8 @@ def read_csv_feed(
     if missing:
         raise SchemaError(f"{path}: missing required column(s) {missing}")
     present = [h for h in columns if h in headers]
-    cols = [read_rule(F.col(f"`{h}`")).alias(columns[h]) for h in present]
+    rule = read_rule if null_markers else (lambda c: F.when(c != "", c))
+    cols = [rule(F.col(f"`{h}`")).alias(columns[h]) for h in present]
     if order_name is None:
         return renamed.select(*cols)
     return line_numbers(renamed, order_name).select(order_name, *cols)

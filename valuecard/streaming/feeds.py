@@ -26,7 +26,7 @@ from valuecard.operators.scaling import mean_of_present
 from valuecard.plans import hospital as H
 from valuecard.plans.loads import measure_filter
 from valuecard.plans.master import score_and_flag
-from valuecard.streaming.store import child, latest_per_key, publish_snapshot, read_snapshot, write_batch
+from valuecard.streaming.store import child, latest_per_key, publish_snapshot, read_batches, read_snapshot, write_batch
 
 ID = H.ID
 ORDER = H.ORDER
@@ -112,9 +112,8 @@ def feed_stream_ingest(spark: SparkSession, sources: Mapping[str, str], run: Str
 
 
 def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
+    df = read_batches(spark, root)
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.select(*[c.split()[0] for c in schema.split(", ")])
 

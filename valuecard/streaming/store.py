@@ -31,9 +31,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The table under ``root``; None before anything was written there. Other errors are raised."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
