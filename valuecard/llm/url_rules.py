@@ -15,6 +15,9 @@ from valuecard.llm.text_arrays import column
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Up to so many rules the index is sent to every task, which spares busy tokens a shuffle.
+BROADCAST_RULES = 100_000
+
 #: Filed under this token are rules without a complete token; every address has it.
 _ANY = ""
 
@@ -62,7 +65,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     rules = rules.where("rule is not null and verdict is not null").select("rule", "verdict").distinct()
     addresses = pages.select(column(key).alias("_key"), host(column(url)).alias("host"), path(column(url)).alias("path"))
     tokens = addresses.distinct().withColumn("token", F.explode(F.array_union(_tokens(F.concat("host", "path")), F.array(F.lit(_ANY)))))
-    candidates = tokens.join(_index(rules, addresses), "token")
+    index = _index(rules, addresses)
+    candidates = tokens.join(F.broadcast(index) if rules.count() <= BROADCAST_RULES else index, "token")
     fitting = candidates.where(F.rlike(F.concat("host", "path"), F.col("pattern")))
     best = F.max(F.struct(F.length("rule").alias("length"), (F.col("verdict") != "allow").alias("strict"), "rule", "verdict")).alias("best")
     chosen = fitting.groupBy("_key", "host", "path").agg(best).toDF("k", "h", "p", "best")
