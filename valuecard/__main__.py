@@ -2,6 +2,7 @@
 
     python -m valuecard JOB --input FOLDER [--output FOLDER] [--show N]
                         [--state S] [--ownership O] [--type T] [--q TEXT]
+                        [--published TABLE]
 
 JOB is any function of :mod:`valuecard.plans.catalog`; FOLDER holds
 ``<table>.parquet`` for the five raw tables. With ``--output`` the job's result is written
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--ownership", default="")
     parser.add_argument("--type", dest="hospital_type", default="")
     parser.add_argument("--q", default="")
+    parser.add_argument("--published", help="an ordered_master table that dashboard filters read instead of the feeds")
     args = parser.parse_args(argv)
 
     spark = SparkSession.getActiveSession()
@@ -52,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
-    kwargs = {k: getattr(args, k) for k in ("state", "ownership", "hospital_type", "q") if k in params}
+    kwargs = {k: getattr(args, k) for k in ("state", "ownership", "hospital_type", "q", "published") if k in params}
     if "out_dir" in params and args.output:
         kwargs["out_dir"] = args.output
     result = fn(spark, args.input, **kwargs)

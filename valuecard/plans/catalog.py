@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecard.functions import cleaned_and_repaired
-from valuecard.plans import audits, estimates, loads, publish, reports, serving
+from valuecard.plans import audits, csv_inputs, estimates, loads, publish, releases, reports, reviews, serving
 from valuecard.plans import hospital as H
 from valuecard.plans import master as M
 import uuid
@@ -23,9 +23,12 @@ from valuecard.sources.tables import Feeds, read_feed_table, table_path
 
 KEY_WIDTH = 10
 
+# The next release's tables lie beside the first one's, under their names with this in front.
+NEXT = "next_"
 
-def _feeds(spark: SparkSession, root: str) -> Feeds:
-    return Feeds.read_parquet(spark, root)
+
+def _feeds(spark: SparkSession, root: str, prefix: str = "") -> Feeds:
+    return Feeds.read_parquet(spark, root, prefix)
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -36,8 +39,10 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
     return M.build_master(_feeds(spark, root))
 
 
-def _serving(spark: SparkSession, root: str) -> DataFrame:
-    return serving.serving_table(_master(spark, root))
+def _serving(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """The serving table, from the published master at ``published`` if given, else from the feeds."""
+    master = publish.read_ordered_master(spark, published) if published else _master(spark, root)
+    return serving.serving_table(master)
 
 
 # ----------------------------------------------------------------------------- cleaning
@@ -165,6 +170,44 @@ def best_value_states(spark: SparkSession, root: str) -> DataFrame:
     return reports.best_value_states(_feeds(spark, root))
 
 
+def weight_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.weight_sensitivity(_master(spark, root))
+
+
+def focus_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.focus_drivers(_master(spark, root))
+
+
+# ---------------------------------------------------------------------------- releases
+
+
+def state_trend(spark: SparkSession, root: str) -> DataFrame:
+    before, after = (reports.state_benchmarks(M.build_master(_feeds(spark, root, p))) for p in ("", NEXT))
+    return releases.state_trend(before, after)
+
+
+def focus_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Ids are repaired, so that a zero lost in one release doesn't look like lost spending."""
+    rule = cleaned_and_repaired(KEY_WIDTH)
+    return releases.focus_followup(*(M.build_master(_feeds(spark, root, p), rule) for p in ("", NEXT)))
+
+
+def roster_changes(spark: SparkSession, root: str) -> DataFrame:
+    return releases.roster_changes(*(loads.roster_load(_feeds(spark, root, p).roster) for p in ("", NEXT)))
+
+
+def restated_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return releases.restated_scorecard(_feeds(spark, root), _feeds(spark, root, NEXT))
+
+
+def scorecard_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load both releases into the history table and return it."""
+    table = _out(spark, out_dir, "scorecard_history")
+    for release, prefix in (("first", ""), ("next", NEXT)):
+        releases.load_release(M.build_master(_feeds(spark, root, prefix)), release, table)
+    return releases.scorecard_history(spark, table)
+
+
 # ------------------------------------------------------------------------------ audits
 
 
@@ -228,6 +271,11 @@ def scorecard_build(spark: SparkSession, root: str, out_dir: str | None = None)
     return publish.scorecard_build(_feeds(spark, root), _out(spark, out_dir, "scorecard")).master
 
 
+def scorecard_from_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The scorecard build from ``<root>/<table>.csv`` instead of Parquet tables."""
+    return csv_inputs.scorecard_from_csv(spark, root, _out(spark, out_dir, "scorecard"))
+
+
 def dashboard_data_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build and publish the scorecard, then the dashboard data from its published master."""
     out = _out(spark, out_dir, "scorecard")
@@ -251,56 +299,71 @@ def baseline_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_kpis(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-                  hospital_type: str = "", q: str = "") -> DataFrame:
+                  hospital_type: str = "", q: str = "", published: str | None = None) -> DataFrame:
     flt = serving.DashboardFilter(state, ownership, hospital_type, q)
-    return serving.filtered_kpis(_serving(spark, root), flt)
+    return serving.filtered_kpis(_serving(spark, root, published), flt)
 
 
-def name_search(spark: SparkSession, root: str, q: str = "") -> DataFrame:
-    return serving.name_search(_serving(spark, root), q)
+def name_search(spark: SparkSession, root: str, q: str = "", published: str | None = None) -> DataFrame:
+    return serving.name_search(_serving(spark, root, published), q)
 
 
-def cross_filter(spark: SparkSession, root: str) -> DataFrame:
+def cross_filter(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
     """Figures for the facilities on the focus list, as picked in the focus list view."""
-    master = _master(spark, root)
+    master = publish.read_ordered_master(spark, published) if published else _master(spark, root)
     selection = reports.focus_list(master, with_position_col=False).select(H.ID)
     return serving.cross_filter(serving.serving_table(master), selection)
 
 
 def scatter_series(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-                   hospital_type: str = "", q: str = "") -> DataFrame:
+                   hospital_type: str = "", q: str = "", published: str | None = None) -> DataFrame:
     flt = serving.DashboardFilter(state, ownership, hospital_type, q)
-    return serving.scatter_series(flt.apply(_serving(spark, root)))
+    return serving.scatter_series(flt.apply(_serving(spark, root, published)))
 
 
 def top_states(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-               hospital_type: str = "", q: str = "") -> DataFrame:
+               hospital_type: str = "", q: str = "", published: str | None = None) -> DataFrame:
     flt = serving.DashboardFilter(state, ownership, hospital_type, q)
-    return serving.top_states(flt.apply(_serving(spark, root)))
+    return serving.top_states(flt.apply(_serving(spark, root, published)))
 
 
 def table_page(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-               hospital_type: str = "", q: str = "") -> DataFrame:
+               hospital_type: str = "", q: str = "", published: str | None = None) -> DataFrame:
     flt = serving.DashboardFilter(state, ownership, hospital_type, q)
-    return serving.table_page(flt.apply(_serving(spark, root)))
+    return serving.table_page(flt.apply(_serving(spark, root, published)))
 
 
 def dashboard_refresh_slice(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-                            hospital_type: str = "", q: str = "") -> serving.DashboardSlice:
+                            hospital_type: str = "", q: str = "", published: str | None = None) -> serving.DashboardSlice:
     flt = serving.DashboardFilter(state, ownership, hospital_type, q)
-    return serving.dashboard_refresh(_serving(spark, root).checkpoint(eager=True), flt)
+    return serving.dashboard_refresh(_serving(spark, root, published).checkpoint(eager=True), flt)
 
 
 def dashboard_refresh(spark: SparkSession, root: str, state: str = "", ownership: str = "",
-                      hospital_type: str = "", q: str = "", out_dir: str | None = None) -> DataFrame:
+                      hospital_type: str = "", q: str = "", published: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
     """Return the figures of one filter; write its page, chart points and top states as tables."""
-    shown = dashboard_refresh_slice(spark, root, state, ownership, hospital_type, q)
+    shown = dashboard_refresh_slice(spark, root, state, ownership, hospital_type, q, published)
     out = _out(spark, out_dir, "dashboard_refresh")
     for name in ("table_page", "scatter_series", "top_states"):
         write_parquet(getattr(shown, name), publish._path(out, name))
     return shown.kpis
 
 
+def published_dashboard(spark: SparkSession, root: str, state: str = "", ownership: str = "",
+                        hospital_type: str = "", q: str = "", published: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """All four results of one filter change, answered from the published master alone.
+
+    Without the location of a published master, one is built and published first.
+    """
+    if not published:
+        published = publish._path(_out(spark, out_dir, "dashboard"), "ordered_master")
+        publish.publish_ordered_master(_feeds(spark, root), published)
+    flt = serving.DashboardFilter(state, ownership, hospital_type, q)
+    return serving.filter_sections(_serving(spark, root, published), flt)
+
+
 def facet_kpi_cube(spark: SparkSession, root: str) -> DataFrame:
     return serving.facet_kpi_cube(_serving(spark, root))
 

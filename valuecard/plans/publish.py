@@ -136,6 +136,8 @@ def scorecard_build(feeds: Feeds, out_dir: str) -> BuildOutputs:
     write_parquet(state_benchmarks(master), paths["state_benchmarks"])
     write_parquet(focus_list(master), paths["focus_list"])
     write_parquet(run_summary(master, measure_periods(feeds)), paths["run_summary"])
+    paths["ordered_master"] = _path(out_dir, "ordered_master")
+    write_parquet(master, paths["ordered_master"])
     spark = master.sparkSession
     published_focus = spark.read.parquet(paths["focus_list"])
     published_bench = spark.read.parquet(paths["state_benchmarks"])
@@ -143,6 +145,19 @@ def scorecard_build(feeds: Feeds, out_dir: str) -> BuildOutputs:
     return BuildOutputs(published(master), paths)
 
 
+def publish_ordered_master(feeds: Feeds, path: str) -> None:
+    """Write the master with its roster order, which is all that dashboard filters need."""
+    write_parquet(build_master(feeds), path)
+
+
+def read_ordered_master(spark: SparkSession, path: str) -> DataFrame:
+    master = spark.read.parquet(path)
+    missing = [c for c in (*H.MASTER_COLUMNS, H.ROSTER_ORDER) if c not in master.columns]
+    if missing:
+        raise ValueError(f"{path}: not a master with roster order, missing {missing}")
+    return master
+
+
 def dashboard_data_build(spark: SparkSession, master_path: str, out_dir: str) -> DataFrame:
     """From a published master: serving table, baseline figures, facet choices, JSON records."""
     master = spark.read.parquet(master_path)

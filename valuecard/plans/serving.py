@@ -10,6 +10,7 @@ exact in any order, so equal means compare equal and ties break by roster order
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,13 +158,24 @@ def top_states_by_ownership(serving: DataFrame, limit: int = H.TOP_STATES) -> Da
     )
 
 
+PAGE_COLUMNS = (
+    "facility_name", "state", "hospital_ownership", "hospital_type", "experience_star", "mspb", "quality",
+    "value_score", "focus_flag",
+)
+
+
 def table_page(rows: DataFrame, limit: int = H.PAGE_ROWS) -> DataFrame:
     """The first rows of the filter in roster order, as display text."""
+    return page_with_ids(rows, limit).drop(ID)
+
+
+def page_with_ids(rows: DataFrame, limit: int = H.PAGE_ROWS) -> DataFrame:
     page = rows.orderBy(F.col(H.ROSTER_ORDER).asc()).limit(limit)
     # At most ``limit`` rows reach this window.
     w = Window.orderBy(F.col(H.ROSTER_ORDER).asc())
     return page.select(
         F.row_number().over(w).cast("long").alias("position"),
+        ID,
         text_or_empty("facility_name").alias("facility_name"),
         text_or_empty("state").alias("state"),
         text_or_empty("hospital_ownership").alias("hospital_ownership"),
@@ -191,6 +203,31 @@ def dashboard_refresh(serving: DataFrame, flt: DashboardFilter) -> DashboardSlic
     return DashboardSlice(kpis(rows), table_page(rows), scatter_series(rows), top_states(rows))
 
 
+def filter_sections(serving: DataFrame, flt: DashboardFilter) -> DataFrame:
+    """Everything one filter change shows, as one table whose rows are told apart by ``section``.
+
+    ``figures`` (label and value), ``page`` (position, facility and its nine cells), ``points``
+    (facility, spending and quality) and ``states`` (position, state and mean value).
+    """
+    rows = flt.apply(serving)
+    names = ("hospitals", "scored", "avg_exp", "avg_mspb", "avg_value")
+    figures = kpis(rows).select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names]))
+    )
+    parts = {
+        "figures": figures,
+        "page": page_with_ids(rows).select("position", F.col(ID).alias("label"), F.array(*PAGE_COLUMNS).alias("cells")),
+        "points": scatter_series(rows).select(F.col(ID).alias("label"), "mspb", "quality"),
+        "states": top_states(rows).select(F.col("rank").alias("position"), F.col("state").alias("label"), F.col("avg_value").alias("value")),
+    }
+    types = {"label": "string", "position": "long", "value": "double", "mspb": "double", "quality": "double", "cells": "array<string>"}
+    shown = [
+        df.select(F.lit(section).alias("section"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+        for section, df in parts.items()
+    ]
+    return reduce(DataFrame.unionAll, shown)
+
+
 def facet_values(serving: DataFrame) -> DataFrame:
     """Choices for the state, ownership and type filters, in code-point order per facet."""
     stacked = serving.select(

@@ -56,11 +56,11 @@ class Feeds:
         self._tables = dict(zip(H.TABLES, (roster, spending, survey, visits, infection)))
 
     @classmethod
-    def read_parquet(cls, spark: SparkSession, root: str) -> Feeds:
-        """Read ``<root>/<table>.parquet`` for each of the five tables, when first used."""
+    def read_parquet(cls, spark: SparkSession, root: str, prefix: str = "") -> Feeds:
+        """Read ``<root>/<prefix><table>.parquet`` for each of the five tables, when first used."""
 
         def reader(table: str):
-            return lambda: read_feed_table(spark, table_path(root, table), table)
+            return lambda: read_feed_table(spark, table_path(root, prefix + table), table)
 
         return cls(*(reader(t) for t in H.TABLES))
 
