@@ -86,12 +86,16 @@ def bad_row_quarantine(feeds: Feeds) -> DataFrame:
 
 
 def repeated_feed_rows(feeds: Feeds) -> DataFrame:
-    """Groups of lines that repeat an earlier line of the same table in every stored column."""
+    """Groups of lines that repeat an earlier line of the same table in every stored column.
+
+    Lines are grouped by a SHA-256 digest of all their columns, so no long text is shuffled.
+    """
     parts = []
     for table, df in feeds.items():
-        cols = [c for c in df.columns if c != ORDER]
+        whole = F.to_json(F.struct(*[c for c in df.columns if c != ORDER]))
         parts.append(
-            df.groupBy(*cols)
+            df.select(ORDER, F.unhex(F.sha2(whole, 256)).alias("digest"))
+            .groupBy("digest")
             .agg(F.min(ORDER).cast("long").alias("first_row_no"), F.count(F.lit(1)).cast("long").alias("copies"))
             .where(F.col("copies") >= 2)
             .select(F.lit(table).alias("feed"), "first_row_no", "copies")
