@@ -130,3 +130,17 @@ def test_stream_ingest_and_quarantine_survive_reruns(spark):
     from valuecard.functions import clean_id
 
     assert quarantine.where(clean_id("facility_id_raw").isNotNull()).count() == 0
+
+
+def test_catalog_job_goes_on_in_its_folder(spark, out_dir):
+    from valuecard.plans import catalog
+
+    root, src = data_dir("sf0.001"), os.path.join(out_dir, "src")
+    table = pq.read_table(os.path.join(root, f"{H.SPENDING}.parquet"))
+    half = table.num_rows // 2
+    feed = os.path.join(src, f"{H.SPENDING}.parquet")
+    os.makedirs(feed)
+    for name, part in (("a", table.slice(0, half)), ("b", table.slice(half))):
+        pq.write_table(part, os.path.join(feed, f"{name}.parquet"))
+        got = catalog.streaming_spending_means(spark, src, out_dir=os.path.join(out_dir, "run"))
+        assert_same_rows(rows(got), rows(loads.spending_load(spark.read.parquet(feed))), ["facility_id"])

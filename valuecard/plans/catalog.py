@@ -7,6 +7,8 @@ a folder named after the job inside :func:`valuecard.session.output_dir`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from valuecard.functions import cleaned_and_repaired
 from valuecard.plans import audits, csv_inputs, estimates, loads, publish, releases, reports, reviews, serving
 from valuecard.plans import hospital as H
 from valuecard.plans import master as M
-import uuid
-
 from valuecard.session import checkpoint_dir, output_dir
 from valuecard.streaming import feeds as streams
 from valuecard.sinks.files import write_parquet, write_text_lines
@@ -398,8 +398,14 @@ def approx_focus_flags(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- streaming
 
 
-def _stream_run(spark: SparkSession, job: str) -> streams.StreamRun:
-    """A fresh state and output location, so the job streams the whole table once."""
+def _stream_run(spark: SparkSession, job: str, out_dir: str | None) -> streams.StreamRun:
+    """Where a streaming job keeps its state and results.
+
+    With ``out_dir``, the job goes on where its last run there stopped; without, it starts in a
+    new place and streams the whole table once.
+    """
+    if out_dir:
+        return streams.StreamRun(publish._path(out_dir, f"{job}-state"), publish._path(out_dir, job))
     tag = f"{job}-{uuid.uuid4().hex}"
     return streams.StreamRun(
         checkpoint=publish._path(checkpoint_dir(spark), f"streams/{tag}"),
@@ -411,23 +417,23 @@ def _sources(root: str, tables) -> dict[str, str]:
     return {t: streams.table_file_glob(root, t) for t in tables}
 
 
-def feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return streams.feed_stream_ingest(spark, _sources(root, H.MEASURE_TABLES), _stream_run(spark, "ingest"))
+def feed_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return streams.feed_stream_ingest(spark, _sources(root, H.MEASURE_TABLES), _stream_run(spark, "ingest", out_dir))
 
 
-def streaming_spending_means(spark: SparkSession, root: str) -> DataFrame:
+def streaming_spending_means(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     path = streams.table_file_glob(root, H.SPENDING)
-    return streams.streaming_spending_means(spark, path, _stream_run(spark, "spending"))
+    return streams.streaming_spending_means(spark, path, _stream_run(spark, "spending", out_dir))
 
 
-def streaming_experience_first(spark: SparkSession, root: str) -> DataFrame:
+def streaming_experience_first(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     path = streams.table_file_glob(root, H.SURVEY)
-    return streams.streaming_experience_first(spark, path, _stream_run(spark, "experience"))
+    return streams.streaming_experience_first(spark, path, _stream_run(spark, "experience", out_dir))
 
 
-def streaming_feed_counts(spark: SparkSession, root: str) -> DataFrame:
-    return streams.streaming_feed_counts(spark, _sources(root, H.TABLES), _stream_run(spark, "counts"))
+def streaming_feed_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return streams.streaming_feed_counts(spark, _sources(root, H.TABLES), _stream_run(spark, "counts", out_dir))
 
 
-def streaming_master_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return streams.streaming_master_refresh(spark, _sources(root, H.TABLES), _stream_run(spark, "master"))
+def streaming_master_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return streams.streaming_master_refresh(spark, _sources(root, H.TABLES), _stream_run(spark, "master", out_dir))
