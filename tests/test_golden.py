@@ -219,3 +219,18 @@ def test_state_counts_and_null_states_cover_the_roster(master):
     null_states = master.where("state is null").count()
     assert sum(r["hospitals"] for r in counts) + null_states == master.count()
     assert all(r["high_spend"] + r["low_value"] + r["ok"] == r["hospitals"] for r in counts)
+
+
+def test_scorecard_inputs_from_csv_need_their_headers(spark, out_dir):
+    from valuecard.plans.csv_inputs import csv_paths, feeds_from_csv
+    from valuecard.sources.tables import SchemaError
+
+    paths = csv_paths(out_dir)
+    for table, text in ((H.SPENDING, SPENDING), (H.VISITS, VISITS.replace("Compared to National", "Compared"))):
+        with open(paths[table], "w", encoding="utf-8") as fh:
+            fh.write(text)
+    feeds = feeds_from_csv(spark, paths)
+    first = feeds.spending.orderBy("row_no").first()
+    assert (first["row_no"], first["facility_id"], first["measure_id"]) == (1, "100001", "MSPB-2")
+    with pytest.raises(SchemaError):
+        feeds.visits

@@ -126,3 +126,13 @@ def test_distinct_estimate_is_zero_without_ids(spark):
     empty = feeds.roster.withColumn("facility_id", F.lit("Not Available"))
     got = estimates.approx_facility_count(Feeds(empty, feeds.spending, feeds.survey, feeds.visits, feeds.infection))
     assert {r["feed"]: r["facilities"] for r in got.collect()}[H.ROSTER] == 0
+
+
+def test_filters_read_the_published_master_alone(spark, out_dir):
+    root, choice = data_dir("sf0.001"), {"hospital_type": "Acute Care"}
+    catalog.scorecard_build(spark, root, out_dir=out_dir)
+    published = f"{out_dir}/ordered_master"
+    for job in (catalog.filtered_kpis, catalog.top_states, catalog.table_page, catalog.published_dashboard):
+        # No feed lies in the folder named here.
+        got = job(spark, f"{out_dir}/nothing", published=published, **choice)
+        assert got.collect() == job(spark, root, **choice).collect()
