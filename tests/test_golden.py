@@ -13,7 +13,7 @@ import tempfile
 import pytest
 
 from valuecard.plans import hospital as H
-from valuecard.plans import reports, serving
+from valuecard.plans import audits, reports, serving
 from valuecard.plans.master import build_master
 from valuecard.sources.csv import read_csv_feed
 from valuecard.sources.tables import Feeds
@@ -115,14 +115,19 @@ def read_fixture(spark, path: str, text: str):
 
 
 @pytest.fixture(scope="module")
-def master(spark):
+def feeds(spark):
     tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     frames = [
         read_fixture(spark, os.path.join(tmp, f"{name}.csv"), text)
         for name, text in (("roster", ROSTER), ("spending", SPENDING), ("survey", SURVEY), ("visits", VISITS),
                            ("infection", INFECTION))
     ]
-    return build_master(Feeds(*frames)).checkpoint(eager=True)
+    return Feeds(*frames)
+
+
+@pytest.fixture(scope="module")
+def master(feeds):
+    return build_master(feeds).checkpoint(eager=True)
 
 
 def close(a, b) -> bool:
@@ -234,3 +239,56 @@ def test_scorecard_inputs_from_csv_need_their_headers(spark, out_dir):
     assert (first["row_no"], first["facility_id"], first["measure_id"]) == (1, "100001", "MSPB-2")
     with pytest.raises(SchemaError):
         feeds.visits
+
+
+def tuples(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_orphan_ids_and_what_repair_would_match(feeds):
+    assert tuples(audits.orphan_feed_ids(feeds)) == [("spending_feed", "10001", 1, True), ("visits_feed", "777777", 1, False)]
+
+
+def test_completeness_says_why_a_measure_is_missing(feeds):
+    yes, unusable, other, no = "present", "unusable_scores", "other_measures_only", "absent"
+    # state, then spending, survey, readmission, infection, and how many are missing
+    assert {r[0]: tuple(r)[1:] for r in audits.measure_completeness(feeds).collect()} == {
+        "010001": ("AL", no, yes, yes, yes, 1),
+        "100001": ("FL", yes, yes, yes, yes, 0),
+        "100002": ("FL", yes, yes, yes, unusable, 1),
+        "330001": ("NY", yes, yes, yes, yes, 0),
+        "330002": ("NY", yes, yes, other, yes, 1),
+        "380001": ("OR", yes, other, yes, no, 2),
+        "380002": ("OR", yes, yes, no, no, 2),
+        "400001": ("PR", unusable, no, no, no, 4),
+        "990001": (None, yes, yes, no, no, 2),
+    }
+
+
+def test_join_audit_counts(feeds):
+    got = {(r["feed"], r["mode"]): (r["matched"], r["roster_only"], r["feed_only"]) for r in audits.join_audit(feeds).collect()}
+    same = {"survey": (7, 2, 0), "readmission": (5, 4, 1), "infection": (4, 5, 0)}
+    want = {(feed, mode): counts for feed, counts in same.items() for mode in ("as_is", "padded")}
+    assert got == {**want, ("spending", "as_is"): (8, 1, 1), ("spending", "padded"): (9, 0, 0)}
+
+
+def test_duplicates_near_misses_and_unusable_lines(feeds):
+    assert tuples(audits.roster_duplicates(feeds.roster)) == [("100001", 2, 2, [10])]
+    assert tuples(audits.near_miss_measures(feeds)) == [("survey_feed", " " + H.OVERALL_STAR, H.OVERALL_STAR, 1)]
+    assert tuples(audits.bad_row_quarantine(feeds)) == [
+        ("infection_feed", 3, "100002", "Not Available", "missing_score"),
+        ("spending_feed", 10, "400001", "Not Available", "missing_score"),
+        ("survey_feed", 4, "100002", "Not Available", "missing_score"),
+    ]
+
+
+def test_profile_of_a_feed(feeds):
+    rows = [r for r in tuples(audits.feed_profile(feeds)) if r[0] == "visits_feed"]
+    # lines, facilities, null ids, parsed, missing, malformed, then the range and mean
+    assert rows == [("visits_feed", "Hybrid_HWR", 7, 6, 0, 7, 0, 0, 10, 99, 27.5), ("visits_feed", "OTHER", 1, 1, 0, 1, 0, 0, 1, 1, 1)]
+
+
+def test_repeated_lines_are_grouped(feeds):
+    twice = feeds.spending.union(feeds.spending.selectExpr("row_no + 100", *feeds.spending.columns[1:]))
+    repeated = audits.repeated_feed_rows(Feeds(feeds.roster, twice, feeds.survey, feeds.visits, feeds.infection))
+    assert set(tuples(repeated)) == {("spending_feed", n, 2) for n in range(1, 12)}

@@ -3,7 +3,7 @@
 from valuecard.functions.dates import parse_feed_date
 from valuecard.functions.display import fixed_text, round_half_even, round_half_up, text_or_empty
 from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, clean_id, cleaned_and_repaired, repair_id
-from valuecard.functions.numbers import NUMBER_PATTERN, parse_double, parse_number, score_status
+from valuecard.functions.numbers import NUMBER_PATTERN, parse_double, parse_number, score_status, with_numbers
 from valuecard.functions.regions import CENSUS_REGIONS, OTHER_REGION, census_region
 from valuecard.functions.text import (
     MISSING_TOKENS,
@@ -40,4 +40,5 @@ __all__ = [
     "score_status",
     "text_or_empty",
     "utrim",
+    "with_numbers",
 ]

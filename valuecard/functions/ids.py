@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from valuecard.functions import sqltext
+from valuecard.functions.rules import DIGITS_PATTERN
 from valuecard.functions.text import as_column, clean_text
 
 IdRule = Callable[[Column], Column]
@@ -25,7 +26,7 @@ def clean_id(c: Column | str) -> Column:
     if isinstance(c, str):
         return F.expr(sqltext.clean_id(sqltext.ident(c)))
     t = clean_text(c)
-    return F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - F.lit(2))).otherwise(t)
+    return F.when(c.rlike(DIGITS_PATTERN), c).when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - F.lit(2))).otherwise(t)
 
 
 def repair_id(c: Column | str, width: int = FULL_ID_WIDTH) -> Column:
@@ -36,7 +37,7 @@ def repair_id(c: Column | str, width: int = FULL_ID_WIDTH) -> Column:
     The repair is idempotent.
     """
     c = as_column(c)
-    short_digits = c.rlike(r"^[0-9]+\z") & (F.length(c) < F.lit(width))
+    short_digits = c.rlike(DIGITS_PATTERN) & (F.length(c) < F.lit(width))
     return F.when(short_digits, F.lpad(c, width, "0")).otherwise(c)
 
 

@@ -7,14 +7,14 @@ against a plain decimal pattern first, and only then cast; overflow to infinity
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuecard.functions import sqltext
 from valuecard.functions.rules import NUMBER_PATTERN
 from valuecard.functions.text import as_column, clean_text
 
-__all__ = ["NUMBER_PATTERN", "parse_double", "parse_number", "score_status"]
+__all__ = ["NUMBER_PATTERN", "parse_double", "parse_number", "score_status", "with_numbers"]
 
 
 def parse_double(c: Column | str) -> Column:
@@ -34,6 +34,15 @@ def parse_number(c: Column | str) -> Column:
     return parse_double(clean_text(c))
 
 
+def with_numbers(df: DataFrame, *names: str) -> DataFrame:
+    """Turn the text columns ``names`` into numbers, as :func:`parse_number` does.
+
+    Cleaning and parsing are separate projections, so each text is trimmed once; in a single
+    expression it would be trimmed again for every test that parsing makes.
+    """
+    return df.withColumns({n: clean_text(n) for n in names}).withColumns({n: parse_double(n) for n in names})
+
+
 def score_status(c: Column | str) -> Column:
     """Classify numeric text as 'parsed', 'missing' or 'malformed'."""
     if isinstance(c, str):

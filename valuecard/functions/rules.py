@@ -33,3 +33,6 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # Optional sign, digits with an optional point and fraction (or a point and digits),
 # optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+# Text of digits alone, which no cleaning rule changes.
+DIGITS_PATTERN = r"^[0-9]+\z"

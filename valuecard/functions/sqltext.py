@@ -7,8 +7,7 @@ dozens of columns. The expressions are the same as the Column-built ones.
 
 from __future__ import annotations
 
-from valuecard.functions.rules import NUMBER_PATTERN
-from valuecard.functions.rules import MISSING_TOKENS, READ_NULL_TOKENS, WHITESPACE
+from valuecard.functions.rules import DIGITS_PATTERN, MISSING_TOKENS, NUMBER_PATTERN, READ_NULL_TOKENS, WHITESPACE
 
 
 def literal(s: str) -> str:
@@ -63,7 +62,8 @@ def parse_number(x: str) -> str:
 
 def clean_id(x: str) -> str:
     t = clean_text(x)
-    return f"(CASE WHEN endswith({t}, '.0') THEN substr({t}, 1, length({t}) - 2) ELSE {t} END)"
+    # Most ids are digits alone, which spares them the trimming.
+    return f"(CASE WHEN {x} RLIKE {literal(DIGITS_PATTERN)} THEN {x} WHEN endswith({t}, '.0') THEN substr({t}, 1, length({t}) - 2) ELSE {t} END)"
 
 
 def score_status(x: str) -> str:

@@ -6,13 +6,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuecard.functions import clean_id, clean_text, parse_double, parse_feed_date, parse_number, score_status, utrim
+from valuecard.functions import clean_id, clean_text, parse_double, parse_feed_date, parse_number, read_rule, score_status, utrim, with_numbers
 from valuecard.functions.ids import FULL_ID_WIDTH, repair_id
+from valuecard.operators.firsts import first_where
 from valuecard.plans import hospital as H
-from valuecard.plans.loads import feed_period, kept_lines, measure_filter, roster_load
+from valuecard.plans.loads import feed_period, kept_lines, measure_filter
 from valuecard.sources.tables import Feeds
 
 ID = H.ID
@@ -172,25 +173,19 @@ def near_miss_measures(feeds: Feeds) -> DataFrame:
 
 
 def orphan_feed_ids(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
-    """Feed ids that match no roster facility, and whether key repair would match them."""
-    roster_ids = roster_load(feeds.roster).select(ID)
-    repaired_roster = roster_ids.select(repair_id(F.col(ID), width).alias("__rid")).distinct()
-    parts = []
-    for f in H.MEASURE_FEEDS:
-        ids = feeds.table(f.table).select(clean_id(ID).alias(ID)).where(F.col(ID).isNotNull())
-        orphans = (
-            ids.groupBy(ID)
-            .agg(F.count(F.lit(1)).cast("long").alias("lines"))
-            .join(roster_ids, ID, "left_anti")
-            .withColumn("__rid", repair_id(F.col(ID), width))
-        )
-        matched = orphans.join(repaired_roster.withColumn("__hit", F.lit(True)), "__rid", "left")
-        parts.append(
-            matched.select(
-                F.lit(f.table).alias("feed"), ID, "lines", F.coalesce(F.col("__hit"), F.lit(False)).alias("repairable")
-            )
-        )
-    return _union(parts)
+    """Feed ids that match no roster facility, and whether key repair would match them.
+
+    One aggregation counts each id's lines in every table. Ids that are one once repaired, a
+    few at most, are then held against the roster together.
+    """
+    tables = [H.ROSTER, *(f.table for f in H.MEASURE_FEEDS)]
+    ids = _union([feeds.table(t).select(F.lit(t).alias("src"), clean_id(ID).alias(ID)) for t in tables])
+    counts = ids.where(F.col(ID).isNotNull()).groupBy(ID).agg(*[F.count_if(F.col("src") == t).alias(t) for t in tables])
+    alike = Window.partitionBy(repair_id(F.col(ID), width))
+    orphans = counts.withColumn("repairable", F.max(F.col(H.ROSTER) > 0).over(alike)).where(F.col(H.ROSTER) == 0)
+    per_feed = F.explode(F.array(*[F.struct(F.lit(t).alias("feed"), F.col(t).alias("lines")) for t in tables[1:]]))
+    found = orphans.select(ID, "repairable", per_feed.alias("x")).where("x.lines > 0")
+    return found.select("x.feed", ID, "x.lines", "repairable")
 
 
 def join_audit(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
@@ -252,12 +247,6 @@ def join_audit(feeds: Feeds, width: int = FULL_ID_WIDTH) -> DataFrame:
     )
 
 
-# Why a facility lacks a measure, from most to least informative.
-COMPLETENESS_STATUSES = ("present", "unusable_scores", "other_measures_only", "absent")
-_MEASURE_VALUE = {"spending": "mspb", "survey": "experience_star", "readmission": "readmission_rate",
-                  "infection": "hai_sir_avg"}
-
-
 def measure_completeness(feeds: Feeds) -> DataFrame:
     """Per roster facility, whether each measure has a value and, if not, why.
 
@@ -265,28 +254,50 @@ def measure_completeness(feeds: Feeds) -> DataFrame:
     the measure filter keeps, but they yield no value; 'other_measures_only': it has lines
     in the feed, none kept by the filter (e.g. a misspelt measure id); 'absent': no line
     for its id. ``missing`` counts the measures that are not present.
-    """
-    from valuecard.plans.master import joined_measures
 
-    out = joined_measures(feeds).select(ID, "state", *_MEASURE_VALUE.values())
-    names = []
+    Every table is read once, and one aggregation by facility id gives all of it.
+    """
+    roster = feeds.roster.select(
+        F.lit(H.ROSTER).alias("src"), ORDER, clean_id(ID).alias(ID), read_rule("state").alias("state"),
+        F.lit(None).cast("string").alias("measure"), F.lit(True).alias("kept"), F.lit(None).cast("string").alias("value"),
+    )
+    parts = [roster]
     for f in H.MEASURE_FEEDS:
         df = feeds.table(f.table)
-        kept = F.coalesce(measure_filter(f, df), F.lit(False)) if f.measure_col in df.columns else F.lit(True)
-        per_id = (
-            df.select(clean_id(ID).alias(ID), kept.alias("kept"))
-            .where(F.col(ID).isNotNull())
-            .groupBy(ID)
-            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("kept")).alias("kept_lines"))
+        filtered = f.measure_col in df.columns
+        parts.append(
+            df.select(
+                F.lit(f.table).alias("src"),
+                ORDER,
+                clean_id(ID).alias(ID),
+                F.lit(None).cast("string").alias("state"),
+                (F.col(f.measure_col) if filtered else F.lit(None).cast("string")).alias("measure"),
+                (F.coalesce(measure_filter(f, df), F.lit(False)) if filtered else F.lit(True)).alias("kept"),
+                F.col(f.score_col).alias("value"),
+            )
         )
-        name = f"{f.name}_status"
-        names.append(name)
-        status = (
-            F.when(F.col(_MEASURE_VALUE[f.name]).isNotNull(), F.lit("present"))
-            .when(F.coalesce(F.col("kept_lines"), F.lit(0)) > 0, F.lit("unusable_scores"))
-            .when(F.coalesce(F.col("lines"), F.lit(0)) > 0, F.lit("other_measures_only"))
+    lines = with_numbers(_union(parts), "value").where(F.col(ID).isNotNull())
+
+    def of(table: str) -> Column:
+        return F.col("src") == F.lit(table)
+
+    def first_star(measure: str) -> Column:
+        return first_where(F.col("value"), of(H.SURVEY) & (F.col("measure") == F.lit(measure)), ORDER)
+
+    aggregates = [F.count_if(of(H.ROSTER)).alias("listed"), first_where(F.col("state"), of(H.ROSTER), ORDER).alias("state")]
+    for f in H.MEASURE_FEEDS:
+        usable = F.count_if(of(f.table) & F.col("kept") & F.col("value").isNotNull()) > 0
+        if f.table == H.SURVEY:
+            # Only a facility's first line of either measure counts, even if it has no star.
+            usable = F.coalesce(first_star(H.OVERALL_STAR), first_star(H.RECOMMEND_STAR)).isNotNull()
+        aggregates.append(
+            F.when(usable, F.lit("present"))
+            .when(F.count_if(of(f.table) & F.col("kept")) > 0, F.lit("unusable_scores"))
+            .when(F.count_if(of(f.table)) > 0, F.lit("other_measures_only"))
             .otherwise(F.lit("absent"))
+            .alias(f"{f.name}_status")
         )
-        out = out.join(per_id, ID, "left").withColumn(name, status).drop("lines", "kept_lines")
+    names = [f"{f.name}_status" for f in H.MEASURE_FEEDS]
     missing = sum((F.col(n) != F.lit("present")).cast("long") for n in names)
+    out = lines.groupBy(ID).agg(*aggregates).where("listed > 0")
     return out.select(ID, "state", *names, missing.alias("missing"))

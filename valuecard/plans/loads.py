@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuecard.functions import clean_id, clean_text, parse_number, read_rule, utrim
+from valuecard.functions import clean_id, clean_text, parse_number, read_rule, utrim, with_numbers
 from valuecard.functions.ids import FULL_ID_WIDTH, IdRule, cleaned_and_repaired
 from valuecard.operators.firsts import first_non_null, first_where, keep_first
 from valuecard.operators.scaling import mean_of_present
@@ -68,11 +68,11 @@ def clean_numbers(feeds: Feeds) -> DataFrame:
         feeds.table(f.table).select(
             F.lit(f.table).alias("feed"),
             F.col(ORDER).cast("long").alias("row_no"),
-            parse_number(f.score_col).alias("value"),
+            F.col(f.score_col).alias("value"),
         )
         for f in H.MEASURE_FEEDS
     ]
-    return reduce(DataFrame.unionAll, parts)
+    return with_numbers(reduce(DataFrame.unionAll, parts), "value")
 
 
 # ---------------------------------------------------------------------------------------
@@ -97,9 +97,7 @@ def roster_load(roster: DataFrame, id_rule: IdRule = clean_id, with_order: bool
 def spending_load(spending: DataFrame, id_rule: IdRule = clean_id) -> DataFrame:
     """Mean spending index over each facility's 'MSPB-1' lines, repeats counted."""
     feed = H.FEED_BY_TABLE[H.SPENDING]
-    lines = kept_lines(feed, spending).select(
-        id_rule(ID).alias(ID), parse_number("score").alias("score")
-    )
+    lines = with_numbers(kept_lines(feed, spending).select(id_rule(ID).alias(ID), "score"), "score")
     return lines.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.avg("score").alias("mspb"))
 
 
@@ -115,9 +113,10 @@ def experience_load(survey: DataFrame, id_rule: IdRule = clean_id) -> DataFrame:
         F.col(ORDER),
         m.alias("measure"),
         id_rule(ID).alias(ID),
-        parse_number("patient_survey_star_rating").alias("star"),
-        parse_number("number_of_completed_surveys").alias("surveys"),
-    ).where(F.col(ID).isNotNull())
+        F.col("patient_survey_star_rating").alias("star"),
+        F.col("number_of_completed_surveys").alias("surveys"),
+    )
+    lines = with_numbers(lines, "star", "surveys").where(F.col(ID).isNotNull())
     overall = F.col("measure") == F.lit(H.OVERALL_STAR)
     recommend = F.col("measure") == F.lit(H.RECOMMEND_STAR)
     agg = lines.groupBy(ID).agg(
@@ -139,9 +138,10 @@ def readmission_load(visits: DataFrame, id_rule: IdRule = clean_id) -> DataFrame
     lines = kept_lines(feed, visits).select(
         F.col(ORDER),
         id_rule(ID).alias(ID),
-        parse_number("score").alias("score"),
+        "score",
         clean_text("compared_to_national").alias("label"),
-    ).where(F.col(ID).isNotNull())
+    )
+    lines = with_numbers(lines, "score").where(F.col(ID).isNotNull())
     return lines.groupBy(ID).agg(
         F.avg("score").alias("readmission_rate"),
         first_non_null(F.col("label"), ORDER).alias("readmission_vs_national"),
@@ -159,8 +159,9 @@ def infection_pivot(infection: DataFrame, id_rule: IdRule = clean_id) -> DataFra
     lines = kept_lines(feed, infection).select(
         F.col("measure_id").alias("measure"),
         id_rule(ID).alias(ID),
-        parse_number("score").alias("score"),
-    ).where(F.col(ID).isNotNull())
+        "score",
+    )
+    lines = with_numbers(lines, "score").where(F.col(ID).isNotNull())
     wide = lines.groupBy(ID).agg(
         *[
             F.avg(F.when(F.col("measure") == F.lit(m), F.col("score"))).alias(c)
