@@ -123,7 +123,7 @@ def test_stream_ingest_and_quarantine_survive_reruns(spark):
     lines = streams.feed_stream_ingest(spark, sources, run)
     again = streams.feed_stream_ingest(spark, sources, run)
     total = sum(spark.read.parquet(os.path.join(root, f"{t}.parquet")).count() for t in H.MEASURE_TABLES)
-    quarantine = spark.read.parquet(os.path.join(run.output, "quarantine"))
+    quarantine = streams.quarantined_lines(spark, run)
     assert lines.count() == again.count()
     assert lines.count() + quarantine.count() == total
     assert lines.select("feed", "row_no").distinct().count() == lines.count()
@@ -144,3 +144,20 @@ def test_catalog_job_goes_on_in_its_folder(spark, out_dir):
         pq.write_table(part, os.path.join(feed, f"{name}.parquet"))
         got = catalog.streaming_spending_means(spark, src, out_dir=os.path.join(out_dir, "run"))
         assert_same_rows(rows(got), rows(loads.spending_load(spark.read.parquet(feed))), ["facility_id"])
+
+
+def test_many_batches_are_folded_and_leave_two_snapshots(spark, out_dir):
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), f"{H.SPENDING}.parquet"))
+    src = os.path.join(out_dir, "src")
+    os.makedirs(src)
+    run = streams.StreamRun(os.path.join(out_dir, "ck"), os.path.join(out_dir, "out"), max_files_per_trigger=1, fold_every=2)
+    size = -(-table.num_rows // 9)
+    for files in (range(7), range(7, 9)):
+        for n in files:
+            pq.write_table(table.slice(n * size, size), os.path.join(src, f"{n}.parquet"))
+        got = streams.streaming_spending_means(spark, src, run)
+        assert_same_rows(rows(got), rows(loads.spending_load(spark.read.parquet(src))), ["facility_id"])
+    # Batches 0 to 6 make three folded tables, of which a run keeps two; the second run makes one.
+    assert len(os.listdir(os.path.join(run.output, "spending_means_folded", "snapshots"))) == 3
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "PartitionFilters: [isnotnull(batch_id" in plan

@@ -12,6 +12,7 @@ arrive in any order and a late line with a smaller ``row_no`` takes over.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +27,7 @@ from valuecard.operators.scaling import mean_of_present
 from valuecard.plans import hospital as H
 from valuecard.plans.loads import measure_filter
 from valuecard.plans.master import score_and_flag
-from valuecard.streaming.store import child, latest_per_key, publish_snapshot, read_batches, read_snapshot, write_batch
+from valuecard.streaming.store import child, fold_changes, latest_per_key, publish_snapshot, read_batches, read_snapshot, write_batch
 
 ID = H.ID
 ORDER = H.ORDER
@@ -57,7 +58,10 @@ class StreamRun:
 
     checkpoint: str
     output: str
-    max_files_per_trigger: int | None = None
+    #: Files that one micro-batch takes at most; more files make more batches.
+    max_files_per_trigger: int | None = 1000
+    #: Batches after which a changelog is folded into one table.
+    fold_every: int = 50
 
 
 def _run(query_writer, run: StreamRun, name: str):
@@ -72,11 +76,12 @@ def _run(query_writer, run: StreamRun, name: str):
 
 # ---------------------------------------------------------------------------- ingest
 
-LINE_SCHEMA = (
+LINE_COLUMNS = ("feed", "row_no", "facility_id", "measure_id", "value", "start_date", "end_date")
+INGEST_SCHEMA = (
     "feed string, row_no bigint, facility_id string, measure_id string, value double, "
-    "start_date string, end_date string"
+    "start_date string, end_date string, facility_id_raw string, kind string"
 )
-QUARANTINE_SCHEMA = "feed string, row_no bigint, facility_id_raw string"
+USABLE, QUARANTINED = "usable", "quarantined"
 
 
 def _clean_lines(df: DataFrame, table: str) -> DataFrame:
@@ -94,28 +99,32 @@ def _clean_lines(df: DataFrame, table: str) -> DataFrame:
 
 
 def feed_stream_ingest(spark: SparkSession, sources: Mapping[str, str], run: StreamRun) -> DataFrame:
-    """Stream the measure feeds into a cleaned line table and a quarantine of id-less lines."""
+    """Stream the measure feeds into a cleaned line table and a quarantine of id-less lines.
+
+    Each batch is read and written once, into one folder for either kind of line.
+    """
     streams = [_clean_lines(read_stream(spark, p, t, run.max_files_per_trigger), t) for t, p in sources.items()]
-    lines = reduce(DataFrame.unionByName, streams)
-    lines_root = child(run.output, "lines")
-    quarantine_root = child(run.output, "quarantine")
+    usable = F.col(ID).isNotNull()
+    lines = reduce(DataFrame.unionByName, streams).withColumns(
+        {
+            "facility_id_raw": F.when(~usable, F.col("facility_id_raw")),
+            "kind": F.when(usable, F.lit(USABLE)).otherwise(F.lit(QUARANTINED)),
+        }
+    )
+    root = child(run.output, "lines")
+    _run(lines.writeStream.foreachBatch(lambda df, i: write_batch(df, root, i, ["kind"])), run, "ingest")
+    return _ingested(spark, run, USABLE).select(*LINE_COLUMNS)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.checkpoint(eager=True)
-        write_batch(df.where(F.col(ID).isNotNull()).drop("facility_id_raw"), lines_root, batch_id)
-        write_batch(
-            df.where(F.col(ID).isNull()).select("feed", "row_no", "facility_id_raw"), quarantine_root, batch_id
-        )
 
-    _run(lines.writeStream.foreachBatch(batch), run, "ingest")
-    return read_table(spark, lines_root, LINE_SCHEMA)
+def quarantined_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The lines that :func:`feed_stream_ingest` set aside for want of an id."""
+    return _ingested(spark, run, QUARANTINED).select("feed", "row_no", "facility_id_raw")
 
 
-def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    df = read_batches(spark, root)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*[c.split()[0] for c in schema.split(", ")])
+def _ingested(spark: SparkSession, run: StreamRun, kind: str) -> DataFrame:
+    lines = read_batches(spark, child(run.output, "lines"), INGEST_SCHEMA)
+    lines = spark.createDataFrame([], INGEST_SCHEMA) if lines is None else lines
+    return lines.where(F.col("kind") == kind)
 
 
 # ------------------------------------------------------------------- running aggregates
@@ -123,7 +132,15 @@ def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def _changelog_job(spark, agg: DataFrame, keys, values, run: StreamRun, name: str, schema: str) -> DataFrame:
     root = child(run.output, name)
-    _run(agg.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, root, i)), run, name)
+    started = uuid.uuid4().hex
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, root, batch_id)
+        if (batch_id + 1) % run.fold_every == 0:
+            current = latest_per_key(df.sparkSession, root, keys, values, schema)
+            fold_changes(current, root, batch_id, f"{started}-{batch_id // run.fold_every % 2}")
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(batch), run, name)
     return latest_per_key(spark, root, keys, values, schema)
 
 
@@ -290,11 +307,12 @@ def streaming_master_refresh(spark: SparkSession, sources: Mapping[str, str], ru
     streams = [_as_lines(read_stream(spark, p, t, run.max_files_per_trigger), t) for t, p in sources.items()]
     state = _facility_state(reduce(DataFrame.unionByName, streams))
     root = child(run.output, "master")
+    started = uuid.uuid4().hex
 
     def batch(df: DataFrame, batch_id: int) -> None:
         joined = df.checkpoint(eager=True)
         master = score_and_flag(joined_from_state(joined))
-        publish_snapshot(master.select(*STREAM_MASTER_COLUMNS), root, batch_id)
+        publish_snapshot(master.select(*STREAM_MASTER_COLUMNS), root, batch_id, f"{started}-{batch_id % 2}")
 
     _run(state.writeStream.outputMode("complete").foreachBatch(batch), run, "master")
     return read_snapshot(spark, root, STREAM_MASTER_SCHEMA)
