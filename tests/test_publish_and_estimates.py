@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.test_sql_agreement import assert_same_rows
 from tests.test_operators import brute_quantile
-from valuecard.plans import catalog, estimates
+from valuecard.plans import catalog, estimates, publish
 from valuecard.plans import hospital as H
 from valuecard.plans.master import build_master, published, scored_facilities
 from valuecard.sources.tables import Feeds, SchemaError, read_feed_table
@@ -136,3 +136,18 @@ def test_filters_read_the_published_master_alone(spark, out_dir):
         # No feed lies in the folder named here.
         got = job(spark, f"{out_dir}/nothing", published=published, **choice)
         assert got.collect() == job(spark, root, **choice).collect()
+
+
+def test_failed_build_leaves_the_earlier_tables(spark, out_dir, monkeypatch):
+    feeds = Feeds.read_parquet(spark, data_dir("sf0.001"))
+    publish.publish_bundle(feeds, out_dir)
+    before = spark.read.parquet(f"{out_dir}/hospital_value").count()
+
+    def fail(*_):
+        raise RuntimeError("made to fail by the test")
+
+    monkeypatch.setattr(publish, "run_summary", fail)
+    fewer = Feeds(feeds.roster.where("row_no <= 5"), feeds.spending, feeds.survey, feeds.visits, feeds.infection)
+    with pytest.raises(RuntimeError):
+        publish.scorecard_build(fewer, out_dir)
+    assert spark.read.parquet(f"{out_dir}/hospital_value").count() == before > 5

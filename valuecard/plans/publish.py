@@ -1,8 +1,8 @@
 """Publishing jobs: the scorecard build, the dashboard data build and their table sinks.
 
-A build derives every output from one master. The master is checkpointed once, so the
-published tables agree with each other even if an executor is lost mid-job, and each
-table replaces its earlier version.
+A build derives every output from one master. The master and all tables made from it are
+worked out and checkpointed before the first one is published. They agree with each other
+even if an executor is lost mid-job, and a build that fails leaves the earlier tables alone.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ MASTER_TYPES = {
     "quality_components": "bigint",
 }
 
-BUNDLE_TABLES = ("hospital_value", "state_benchmarks", "focus_list")
-
 
 def _path(root: str, name: str) -> str:
     return os.path.join(root, name) if "://" not in root else root.rstrip("/") + "/" + name
@@ -80,15 +78,26 @@ def _counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
+def _bundle(master: DataFrame) -> dict[str, DataFrame]:
+    """The tables of a bundle by name, complete and stored, from a stored master."""
+    return {
+        "hospital_value": published(master),
+        "state_benchmarks": state_benchmarks(master).checkpoint(eager=True),
+        "focus_list": focus_list(master).checkpoint(eager=True),
+    }
+
+
+def _publish(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    paths = {name: _path(out_dir, name) for name in tables}
+    for name, table in tables.items():
+        write_parquet(table, paths[name])
+    return paths
+
+
 def publish_bundle(feeds: Feeds, out_dir: str) -> DataFrame:
     """Write hospital_value, state_benchmarks and focus_list from one master; return row counts."""
-    spark = feeds.roster.sparkSession
     master = build_master(feeds).checkpoint(eager=True)
-    paths = {t: _path(out_dir, t) for t in BUNDLE_TABLES}
-    write_parquet(published(master), paths["hospital_value"])
-    write_parquet(state_benchmarks(master), paths["state_benchmarks"])
-    write_parquet(focus_list(master), paths["focus_list"])
-    return _counts(spark, paths)
+    return _counts(master.sparkSession, _publish(_bundle(master), out_dir))
 
 
 def facility_extract(master: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def write_bi_extract(
 ) -> dict[str, str]:
     """Write the three reporting tables as CSV with published headers at fixed paths.
 
-    ``focus`` and ``bench`` may be the already published focus list and state benchmarks
+    ``focus`` and ``bench`` may be the already stored focus list and state benchmarks
     of the same master; otherwise they are derived from it.
     """
     root = _path(out_dir, "bi_extract")
@@ -131,17 +140,10 @@ class BuildOutputs:
 def scorecard_build(feeds: Feeds, out_dir: str) -> BuildOutputs:
     """The whole scorecard job: one master, every published table derived from it."""
     master = build_master(feeds).checkpoint(eager=True)
-    paths = {t: _path(out_dir, t) for t in (*BUNDLE_TABLES, "run_summary")}
-    write_parquet(published(master), paths["hospital_value"])
-    write_parquet(state_benchmarks(master), paths["state_benchmarks"])
-    write_parquet(focus_list(master), paths["focus_list"])
-    write_parquet(run_summary(master, measure_periods(feeds)), paths["run_summary"])
-    paths["ordered_master"] = _path(out_dir, "ordered_master")
-    write_parquet(master, paths["ordered_master"])
-    spark = master.sparkSession
-    published_focus = spark.read.parquet(paths["focus_list"])
-    published_bench = spark.read.parquet(paths["state_benchmarks"])
-    paths.update(write_bi_extract(master, out_dir, published_focus, published_bench))
+    tables = _bundle(master)
+    summary = run_summary(master, measure_periods(feeds)).checkpoint(eager=True)
+    paths = _publish({**tables, "run_summary": summary, "ordered_master": master}, out_dir)
+    paths.update(write_bi_extract(master, out_dir, tables["focus_list"], tables["state_benchmarks"]))
     return BuildOutputs(published(master), paths)
 
 
