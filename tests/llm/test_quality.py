@@ -69,6 +69,19 @@ def test_sampling_keeps_unseen_good_documents(mixed_corpus):
     assert sampled.columns == docs.columns and {r["doc_id"] for r in sampled.collect()} == kept
 
 
+def test_sampling_drops_repeated_words(spark):
+    """Texts that repeat one word of the good ones, made up for the test and not labelled, lie just below those."""
+    rng = random.Random(8)
+    words = prose(rng, 100).split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(60, 400))) for _ in range(400)]
+    texts += [" ".join([w] * 25) for w in sorted(set(words))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = docs.where("doc_id < 200").selectExpr("doc_id", "1 AS quality")
+    kept = {r["doc_id"] for r in fit_sampler(docs, labels).verdicts().where("kept").collect()}
+    assert len({*range(400)} & kept) >= 0.98 * 400
+    assert len({*range(400, len(texts))} & kept) <= 0.2 * (len(texts) - 400)
+
+
 def test_sampling_of_odd_rows(odd_docs, no_docs, mixed_corpus):
     _, labels = mixed_corpus
     for docs in (odd_docs, no_docs):

@@ -34,8 +34,8 @@ class Settings:
     weighed_length: int = 100
     #: Share of known good documents that must weigh enough.
     target_share: float = 0.995
-    #: Documents this far below the lightest of those still count towards ``k``.
-    slack: float = 20.0
+    #: Documents this far below the lightest of those still count towards ``k``, in interquartile ranges of the good documents' weights.
+    slack: float = 0.5
     seed: int = 17
 
 
@@ -147,7 +147,9 @@ def fit_sampler(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     As many are drawn as weigh about as much as good documents that the fit did not see:
     ``k`` counts all whose log weight is at most ``settings.slack`` below the lightest of
-    those, leaving out the share that ``settings.target_share`` permits. Null texts count as
+    those, leaving out the share that ``settings.target_share`` permits. The slack follows
+    the spread of their weights, so it stays narrow where they lie close together and texts
+    that repeat a few good words come right below them. Null texts count as
     empty and weigh 0. Rows that repeat a key and text share one draw, so they stay or go
     together. Without labels every document has weight 0 and is kept.
     """
@@ -157,7 +159,7 @@ def fit_sampler(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     weights = weigh(docs, ratios, text, [key], settings).select(F.col("input").getField(key).alias(key), "log_weight")
     weights = weights.withColumn("draw", _draw(key, settings.seed)).checkpoint()
     held_out = weights.join(F.broadcast(targets.where("held_out")), column(key) == F.col("target"), "left_semi")
-    lightest = held_out.agg(F.percentile("log_weight", F.lit(1 - settings.target_share))).first()[0]
-    k = 0 if lightest is None else weights.where(F.col("log_weight") >= lightest - settings.slack).count()
+    lightest, lower, upper = held_out.agg(*[F.percentile("log_weight", F.lit(p)) for p in (1 - settings.target_share, 0.25, 0.75)]).first()
+    k = 0 if lightest is None else weights.where(F.col("log_weight") >= lightest - settings.slack * (upper - lower)).count()
     threshold = kth_largest(weights, "draw", k) if k else -np.inf
     return Sampler(weights, ratios, float(threshold), key, text, settings)
