@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from valuecard.llm.chat import digests, escape, format_chats, format_turns, read_turns, unescape
-from valuecard.llm.licence_texts import ISC, MIT
+from valuecard.llm.licence_texts import BSD_NAMES, BSD_START, BSD_WARRANTY, FILES, ISC, KNOWN_LICENCES, MIT
 from valuecard.llm.licences import scan_licences
 from valuecard.llm.shards import Settings, place, shard
 from valuecard.llm.url_rules import judge_urls
@@ -83,6 +83,21 @@ def test_licences_in_other_dress(spark, odd_docs, no_docs):
     assert scan_licences(odd_docs, known).count() == odd_docs.count() and scan_licences(no_docs, known).count() == 0
 
 
+def test_whole_licences_in_common_layouts(spark):
+    known = spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    bsd = BSD_START + BSD_NAMES + BSD_WARRANTY
+    long = [(licence, text) for licence, text in KNOWN_LICENCES if licence in FILES.values() and len(text) > 5000]
+    cases = [
+        ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + MIT),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + re.sub(r"(?m)^\d\.", "*", bsd)),
+        *[(licence, re.sub(r"(?m)^[ \t]+", "", text)) for licence, text in long],
+        (None, "MIT License\n"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in scan_licences(docs, known).collect()}
+    assert found == {i: licence for i, (licence, _) in enumerate(cases)}
+
+
 hostile = st.text(st.sampled_from("<|>\\turn:ed"), max_size=12)
 
 

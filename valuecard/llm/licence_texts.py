@@ -1,4 +1,9 @@
-"""Texts of common permissive licences, and one-line notices of these and others."""
+"""Texts of common licences, and one-line notices of these and others.
+
+Short licences are written out here; the long ones are files in ``licence_files``.
+"""
+
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -28,12 +33,41 @@ BSD_NAMES = """
 BSD_WARRANTY = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: Licence id of each file.
+FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _whole_texts() -> list[tuple[str, str]]:
+    """Each file's text; where advice on its use follows the terms, also the terms alone."""
+    out = []
+    for name, licence in FILES.items():
+        text = files(__package__).joinpath("licence_files", f"{name}.txt").read_text("utf-8")
+        terms, end, _ = text.partition(_END)
+        out += [(licence, t) for t in ([text, terms, terms + end] if end else [text])]
+    return out
+
+
 #: Licence id and a text under which it is known. One licence may have several texts.
 KNOWN_LICENCES = [
     ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
     ("ISC", ISC),
-    ("ISC", "ISC License\n\n" + ISC),
     ("0BSD", ZERO_BSD),
     ("BSD-2-Clause", BSD_START + BSD_WARRANTY),
     ("BSD-3-Clause", BSD_START + BSD_NAMES + BSD_WARRANTY),
@@ -44,4 +78,5 @@ KNOWN_LICENCES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_whole_texts(),
 ]

@@ -36,10 +36,17 @@ EQUIVALENT = {
 #: Lines that name a holder or year and differ in each copy.
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved).*$"
 
+#: A first line such as "The MIT License (MIT)", with the version and date that may follow; a text of one line has no title.
+_TITLE = r"""\A[^\p{L}\p{N}]*+(?:[\p{L}\p{N}.+'"-]++[ \t]+){0,6}?licen[cs]e(?:[ \t]*\([^)\n]{1,20}\)|[^\p{L}\p{N}]*+v(?:ersion)?[ .]*[\d.]+(?:,[ \t]*(?:\d{1,2}[ \t]+)?[a-z]{3,9}[ \t]+\d{4})?)?[^\p{L}\p{N}\n]*\n"""
+
+#: The number or letter of a list's item, after the end of a sentence or an empty line.
+_LIST_MARK = r"(\A|[.;:]\s|\n[ \t\r]{0,40}+\n)\s{0,40}+\(?(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)]\s"
+
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, one spelling, single spaces."""
+    """Lower case, without title, copyright lines, list marks and punctuation, one spelling, single spaces."""
     out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    out = F.regexp_replace(F.regexp_replace(out, _TITLE, ""), _LIST_MARK, "$1 ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
@@ -49,7 +56,7 @@ def canonical(text: Column) -> Column:
 def known_digests(known: DataFrame, licence: str = "licence", text: str = "text") -> DataFrame:
     """``digest`` and ``licence`` of each known text; of equal texts the first licence by name."""
     digests = known.select(F.md5(canonical(column(text))).alias("digest"), column(licence).alias("licence"))
-    return digests.where("digest is not null and licence is not null").groupBy("digest").agg(F.min("licence").alias("licence"))
+    return digests.where(F.col("licence").isNotNull() & (F.col("digest") != F.md5(F.lit("")))).groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
