@@ -98,6 +98,14 @@ def test_whole_licences_in_common_layouts(spark):
     assert found == {i: licence for i, (licence, _) in enumerate(cases)}
 
 
+def test_copyright_lines_without_a_sign_or_year(spark):
+    known = spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+    lines = ["Copyright OpenJS Foundation and other contributors", "Copyright Node.js contributors. All rights reserved.", "Copyright The Authors 2021"]
+    wrapped = MIT.replace("above copyright", "above\ncopyright").replace("OR COPYRIGHT", "OR\nCOPYRIGHT")
+    docs = spark.createDataFrame([(i, f"{line}\n\n{wrapped}") for i, line in enumerate(lines)], "doc_id long, text string")
+    assert [r["licence"] for r in scan_licences(docs, known).collect()] == ["MIT"] * 3
+
+
 hostile = st.text(st.sampled_from("<|>\\turn:ed"), max_size=12)
 
 

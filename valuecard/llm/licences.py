@@ -33,8 +33,14 @@ EQUIVALENT = {
     "wilful": "willful",
 }
 
-#: Lines that name a holder or year and differ in each copy.
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved).*$"
+#: Words after which a line that begins with "Copyright" is part of the terms and names no holder.
+_TERMS = "notice|holder|owner|licen[cs]e|law|interest|disclaimer|statement|treat|and|or|in|on|to|of|is|as"
+
+#: Lines that name a holder or year and differ in each copy. Before a mere name, "Copyright" has a capital: lines may break before the word.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright\s*(?:\(c\)|©|\d{4})|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved)"
+    rf"|C(?:opyright|OPYRIGHT)[ \t]+(?!(?i:(?:{_TERMS})(?:s|ies)?\b))\S).*$"
+)
 
 #: A first line such as "The MIT License (MIT)", with the version and date that may follow; a text of one line has no title.
 _TITLE = r"""\A[^\p{L}\p{N}]*+(?:[\p{L}\p{N}.+'"-]++[ \t]+){0,6}?licen[cs]e(?:[ \t]*\([^)\n]{1,20}\)|[^\p{L}\p{N}]*+v(?:ersion)?[ .]*[\d.]+(?:,[ \t]*(?:\d{1,2}[ \t]+)?[a-z]{3,9}[ \t]+\d{4})?)?[^\p{L}\p{N}\n]*\n"""
@@ -45,7 +51,7 @@ _LIST_MARK = r"(\A|[.;:]\s|\n[ \t\r]{0,40}+\n)\s{0,40}+\(?(?:\d{1,2}|[a-z]|[ivx]
 
 def canonical(text: Column) -> Column:
     """Lower case, without title, copyright lines, list marks and punctuation, one spelling, single spaces."""
-    out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    out = F.lower(F.regexp_replace(text, _COPYRIGHT_LINE, ""))
     out = F.regexp_replace(F.regexp_replace(out, _TITLE, ""), _LIST_MARK, "$1 ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
