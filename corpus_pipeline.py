@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before kept and the folder of
 the other tables. ``run`` applies the stages in order and stores each one's result.
+
+Ids may repeat or be null, so the first stage gives each row a number of its own, by which
+later stages drop rows.
 """
 
 from __future__ import annotations
@@ -19,11 +22,14 @@ from valuecard.llm.phrase_index import contamination
 from valuecard.llm.vocabulary import read_vocabulary
 from valuecard.session import checkpoint_dir
 
+#: The column of row numbers, fixed once the first stage's result is stored.
+ROW = "_row"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or look like no language."""
     judged = language_profile.judge(docs, language_profile.references(docs))
-    return judged.where("kept").select("input.*")
+    return judged.where("kept").select("input.*").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +39,12 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates(docs, key=ROW).where("not kept"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0"))
+    return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), key=ROW).where("n_hit > 0"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +53,7 @@ def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped.select(F.col(ROW).alias("_dropped")), F.col(ROW) == F.col("_dropped"), "left_anti")
 
 
 STAGES = [

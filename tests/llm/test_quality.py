@@ -107,3 +107,20 @@ def test_pipeline_drops_what_each_stage_is_for(spark, mixed_corpus, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == clean
+
+
+def test_pipeline_with_repeated_and_missing_ids(spark, mixed_corpus, tmp_path):
+    docs, labels = mixed_corpus
+    texts = [r["text"] for r in docs.where("doc_id % 6 <> 5").orderBy("doc_id").limit(60).collect()]
+    leaked = " ".join(texts[0].split()[10:30])
+    # Id 0 has a leaked text and a clean one, id 2 a copy and a clean text; id 3 is repeated exactly, and a text without an id too.
+    ids = [0, 0, 2, 3, None, *range(5, 60)]
+    rows = [*zip(ids, texts, strict=True), (2, texts[10]), (3, texts[3]), (None, texts[4])]
+    spark.createDataFrame([(i, t, "en") for i, t in rows], docs.schema).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("false").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, stored, str(tmp_path)).write.parquet(f"{tmp_path}/{i}")
+        stored = spark.read.parquet(f"{tmp_path}/{i}")
+    assert sorted((r["text"], r["doc_id"] or -1) for r in stored.collect()) == sorted((t, i or -1) for i, t in list(zip(ids, texts, strict=True))[1:])
