@@ -54,6 +54,21 @@ def test_texts_unlike_their_language_are_dropped(mixed_corpus):
     assert len(kept) < 330
 
 
+def test_languages_without_common_words_or_reference(spark, mixed_corpus):
+    """The Russian- and Greek-looking texts are made up: the letters of English-looking ones are replaced."""
+    docs, _ = mixed_corpus
+    rng = random.Random(6)
+    russian, greek = (str.maketrans("abcdefghijklmnoprstuvwxyz", "".join(map(chr, range(first, first + 25)))) for first in (0x430, 0x3B1))
+    rows = [(1000 + i, prose(rng, 200).translate(russian), "ru") for i in range(30)] + [(2000 + i, prose(rng, 200).translate(greek), lang) for i, lang in enumerate(["el", "el", None])]
+    docs = docs.union(spark.createDataFrame(rows, docs.schema))
+    known = references(docs)
+    assert [*known] == ["en", "ru"]
+    found = {r["input"]["doc_id"]: r for r in judge(docs, known).collect()}
+    assert all(found[i]["kept"] for i, _, _ in rows)
+    assert found[1000]["class_distance"] is not None and found[2000]["class_distance"] is None
+    assert found[0]["input"].asDict().keys() == {*docs.columns}
+
+
 def test_distances_have_known_values():
     p = np.array([[1.0, 0.0], [0.5, 0.5]])
     assert distance(p, p).round(4).tolist() == [[0.0, 0.5579], [0.5579, 0.0]]

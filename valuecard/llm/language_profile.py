@@ -3,7 +3,8 @@
 Two histograms describe a text: its characters by class and its common words. The mean
 histograms of each language over the whole corpus are the references. A text is kept if
 it is near one language in both, by Jensen-Shannon distance. Short texts give noisy
-histograms, so each test holds only from a minimum length on.
+histograms, so each test holds only from a minimum length on. Texts of a language without
+a reference are judged by the plain rules alone.
 """
 
 from __future__ import annotations
@@ -151,8 +152,9 @@ def base_failed(counted: dict[str, np.ndarray], limits: Limits) -> np.ndarray:
 def references(docs: DataFrame, text: str = "text", language: str = "lang", common_words: dict[str, str] = COMMON_WORDS, limits: Limits = Limits()) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The mean histograms of each language over all texts that pass the plain rules.
 
-    Only the languages of ``common_words`` count, so the result has a fixed size. A language
-    with fewer than ``limits.min_reference_texts`` texts has no reference.
+    Every language of the corpus counts, also those without ``common_words``: their texts
+    are then told by the characters, and by how few common words of others they have. A
+    language with fewer than ``limits.min_reference_texts`` texts has no reference.
     """
     vocabulary = _vocabulary(common_words)
 
@@ -163,7 +165,7 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", comm
         listed = [None if np.isnan(row[0]) else row for row in np.rint(both * _UNIT)]
         return {"shares": pa.array(listed, pa.list_(pa.float64()))}
 
-    known = docs.where(column(language).isin(*common_words)) if common_words else docs.limit(0)
+    known = docs.where(column(language).isNotNull())
     shares = map_texts(known, text, work, "shares array<double>", [language]).where("shares is not null")
     totals = shares.select(column("input").getField(language).alias("language"), F.posexplode("shares")).groupBy("language", "pos").agg(F.count("*").alias("n"), F.sum(F.col("col").cast("long")).alias("total"))
     means = {}
@@ -172,13 +174,13 @@ def references(docs: DataFrame, text: str = "text", language: str = "lang", comm
     return {name: (mean[:N_CLASSES], mean[N_CLASSES:]) for name, mean in sorted(means.items())}
 
 
-def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text", keep: list[str] | None = None, common_words: dict[str, str] = COMMON_WORDS, limits: Limits = Limits()) -> DataFrame:
+def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text", keep: list[str] | None = None, common_words: dict[str, str] = COMMON_WORDS, limits: Limits = Limits(), language: str = "lang") -> DataFrame:
     """Count, measure and judge each text; a row for each row of ``docs``.
 
     The columns ``keep`` (all, if not given) come back in the struct ``input``. Then follow
     the counts (words, their characters, symbols, repeated lines, words in repeated runs of
-    three), the distances to the nearest language (null where the text is too short or
-    there is no reference), ``base_failed`` and ``kept``. Null counts as an empty text,
+    three), the distances to the nearest language (null where the text is too short or its
+    own language has no reference), ``base_failed`` and ``kept``. Null counts as an empty text,
     which fails for its length. Repeated rows are judged alike.
     """
     vocabulary = _vocabulary(common_words)
@@ -188,7 +190,7 @@ def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text
         counted, data, starts, _ = counts(texts)
         failed = base_failed(counted, limits)
         out = {name: pa.array(values, pa.int64()) for name, values in counted.items()}
-        kept = ~failed
+        near = np.ones(len(texts), bool)
         measures = {"class_distance": None, "word_distance": None}
         if known:
             shares = histograms(data, starts, vocabulary)
@@ -197,10 +199,25 @@ def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text
             # The nearest language is the one whose larger overstepping is the smallest.
             over = [np.where(ok[:, None], d / most, 0) for d, ok, most in zip(distances, long, (limits.max_class_distance, limits.max_word_distance), strict=True)]
             nearest = np.maximum(*over).argmin(1)
-            kept &= np.maximum(*over).min(1) <= 1
+            near = np.maximum(*over).min(1) <= 1
             for name, d, ok in zip(measures, distances, long, strict=True):
                 measures[name] = pa.array(d[np.arange(len(d)), nearest], pa.float64(), mask=~ok)
         out |= {name: pa.nulls(len(texts), pa.float64()) if d is None else d for name, d in measures.items()}
-        return out | {"base_failed": pa.array(failed), "kept": pa.array(kept)}
-
-    return map_texts(docs, text, work, f"{FEATURES}, class_distance double, word_distance double, base_failed boolean, kept boolean", keep)
+        return out | {"base_failed": pa.array(failed), "kept": pa.array(near & ~failed)}
+
+    results = f"{FEATURES}, class_distance double, word_distance double, base_failed boolean, kept boolean"
+    if not known:
+        return map_texts(docs, text, work, results, keep)
+    marked = docs.withColumn(_MEASURED, F.coalesce(column(language).isin(*known), F.lit(False)))
+    judged = map_texts(marked, text, work, results, [*(docs.columns if keep is None else keep), _MEASURED])
+    measured = F.col("input").getField(_MEASURED)
+    return judged.withColumns({
+        "class_distance": F.when(measured, F.col("class_distance")),
+        "word_distance": F.when(measured, F.col("word_distance")),
+        "kept": F.when(measured, F.col("kept")).otherwise(~F.col("base_failed")),
+        "input": F.col("input").dropFields(_MEASURED),
+    })
+
+
+#: Whether a text's language has a reference.
+_MEASURED = "_measured"
