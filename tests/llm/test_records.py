@@ -9,6 +9,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from valuecard.llm import queries
 from valuecard.llm.chat import digests, escape, format_chats, format_turns, read_turns, unescape
 from valuecard.llm.licence_texts import BSD_NAMES, BSD_START, BSD_WARRANTY, FILES, ISC, KNOWN_LICENCES, MIT
 from valuecard.llm.licences import scan_licences
@@ -41,6 +42,14 @@ def test_shards_of_odd_rows(odd_docs, no_docs):
     assert place(np.zeros((0, 3)), 4).tolist() == []
 
 
+def test_the_shards_job_counts_real_tokens(spark, tmp_path):
+    texts = ["x1" * 500, "one two", None]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["tokens"] for r in queries.balanced_shards(spark, str(tmp_path)).collect()}
+    assert found == {r["doc_id"]: r["n_tokens"] for r in queries.document_tokens(spark, str(tmp_path)).collect()}
+    assert found[0] >= 1000 and found[2] == 0
+
+
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("a+b.org/x(y", "block"), ("org/en", "block"), ("com/fr/", "allow")]
 URLS = [
     None, "", "no scheme", "http://", "https://Example.ORG/es/1", "http://www.example.org/es", "http://badexample.org/es/", "http://example.org/en/12?x=/es/", "http://example.org",

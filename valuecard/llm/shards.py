@@ -49,7 +49,7 @@ def place(loads: np.ndarray, shards: int) -> np.ndarray:
 
 
 def word_count(text: Column) -> Column:
-    """Words stand for tokens: cheap to count, and in proportion to them."""
+    """Words stand for tokens where no counts are given; a text without spaces has one."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
