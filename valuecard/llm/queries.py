@@ -15,7 +15,9 @@ from valuecard.llm.licences import scan_licences
 from valuecard.llm.packing import pack
 from valuecard.llm.phrase_index import contamination
 from valuecard.llm.shards import shard
+from valuecard.llm.source_divergence import audit_sources
 from valuecard.llm.token_counts import with_token_counts
+from valuecard.llm.toxicity import fit_toxicity, score_toxicity
 from valuecard.llm.url_rules import judge_urls
 from valuecard.llm.vocabulary import read_vocabulary
 
@@ -84,3 +86,21 @@ def language_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     judged = language_profile.judge(docs, language_profile.references(docs), keep=["doc_id"])
     return judged.select("input.doc_id", *[c for c in judged.columns if c != "input"])
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source of each language differs from the others, and by which terms."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and its offending sentences.
+
+    A quarter of the documents, by a hash of their ids, is held out: their labels aren't
+    used, so that they show how well the scores hold for unlabelled documents.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, keep=["doc_id"]).select("input.doc_id", "score", "offending")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
