@@ -236,7 +236,8 @@ def test_scorecard_inputs_from_csv_need_their_headers(spark, out_dir):
             fh.write(text)
     feeds = feeds_from_csv(spark, paths)
     first = feeds.spending.orderBy("row_no").first()
-    assert (first["row_no"], first["facility_id"], first["measure_id"]) == (1, "100001", "MSPB-2")
+    # Line 1 has a measure that the scorecard doesn't use.
+    assert (first["row_no"], first["facility_id"], first["measure_id"]) == (2, "10001.0", "MSPB-1")
     with pytest.raises(SchemaError):
         feeds.visits
 
@@ -292,3 +293,17 @@ def test_repeated_lines_are_grouped(feeds):
     twice = feeds.spending.union(feeds.spending.selectExpr("row_no + 100", *feeds.spending.columns[1:]))
     repeated = audits.repeated_feed_rows(Feeds(feeds.roster, twice, feeds.survey, feeds.visits, feeds.infection))
     assert set(tuples(repeated)) == {("spending_feed", n, 2) for n in range(1, 12)}
+
+
+def test_line_numbers_of_many_files(spark, out_dir):
+    """Both ways to number lines agree: with the counts of all splits in each task, and joined."""
+    from valuecard.sources.csv import CSV_READ_OPTIONS, line_numbers, tag_file_order
+
+    for i in range(5):
+        with open(os.path.join(out_dir, f"{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("a\n" + "".join(f"{i}-{j}\n" for j in range(i * 40)))
+    tagged = tag_file_order(spark.read.options(**CSV_READ_OPTIONS).csv(out_dir))
+    want = [f"{i}-{j}" for i in range(5) for j in range(i * 40)]
+    for most in (1000, 0):
+        numbered = line_numbers(tagged, broadcast_splits=most)
+        assert [tuple(r) for r in numbered.orderBy("line_no").select("line_no", "a").collect()] == list(enumerate(want, 1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.conftest import data_dir
@@ -51,3 +53,11 @@ def test_no_python_evaluation(spark, name):
 def test_infection_pivot_is_one_aggregation(feeds):
     plan = plan_text(loads.infection_pivot(feeds.infection))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_periods_scan_only_measure_dates_and_order(feeds):
+    plan = plan_text(loads.measure_periods(feeds))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert len(schemas) == 4
+    for schema in schemas:
+        assert {c.split(":")[0] for c in schema.split(",")} <= {"row_no", "measure_id", "hcahps_measure_id", "start_date", "end_date"}

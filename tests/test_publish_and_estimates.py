@@ -14,6 +14,8 @@ from tests.test_operators import brute_quantile
 from valuecard.plans import catalog, estimates, publish
 from valuecard.plans import hospital as H
 from valuecard.plans.master import build_master, published, scored_facilities
+from valuecard.sinks import versions
+from valuecard.sinks.versions import NothingPublished, publish_version, read_published
 from valuecard.sources.tables import Feeds, SchemaError, read_feed_table
 
 
@@ -26,10 +28,11 @@ def test_publish_bundle_reads_back(spark, out_dir):
     counts = {r["table_name"]: r["row_count"] for r in catalog.publish_bundle(spark, root, out_dir).collect()}
     assert set(counts) == {"hospital_value", "state_benchmarks", "focus_list"}
     master = rows(catalog.master_build(spark, root))
-    back = rows(spark.read.parquet(os.path.join(out_dir, "hospital_value")))
+    value, listed = read_published(spark, out_dir, "hospital_value", "focus_list")
+    back = rows(value)
     assert counts["hospital_value"] == len(master)
     assert_same_rows(back, master, ["facility_id"])
-    focus = rows(spark.read.parquet(os.path.join(out_dir, "focus_list")))
+    focus = rows(listed)
     assert counts["focus_list"] == len(focus)
     assert sorted(r["position"] for r in focus) == list(range(1, len(focus) + 1))
     # Rerunning replaces rather than appends.
@@ -60,11 +63,10 @@ def test_scorecard_and_dashboard_builds(spark, out_dir):
     root = data_dir("sf0.001")
     served = catalog.dashboard_data_build(spark, root, out_dir)
     assert served.columns == list(H.SERVING_COLUMNS)
-    for table in ("hospital_value", "state_benchmarks", "focus_list", "run_summary"):
-        assert spark.read.parquet(os.path.join(out_dir, table)).count() > 0
+    assert all(t.count() > 0 for t in read_published(spark, out_dir, "hospital_value", "state_benchmarks", "focus_list", "run_summary"))
     bi = spark.read.option("header", True).csv(os.path.join(out_dir, "bi_extract", "facilities"))
     assert bi.count() == served.count() and len(bi.columns) == 15
-    assert spark.read.parquet(os.path.join(out_dir, "dashboard", "facet_values")).count() > 0
+    assert read_published(spark, os.path.join(out_dir, "dashboard"), "facet_values")[0].count() > 0
 
 
 def test_missing_required_column_fails(spark, out_dir):
@@ -131,23 +133,63 @@ def test_distinct_estimate_is_zero_without_ids(spark):
 def test_filters_read_the_published_master_alone(spark, out_dir):
     root, choice = data_dir("sf0.001"), {"hospital_type": "Acute Care"}
     catalog.scorecard_build(spark, root, out_dir=out_dir)
-    published = f"{out_dir}/ordered_master"
     for job in (catalog.filtered_kpis, catalog.top_states, catalog.table_page, catalog.published_dashboard):
         # No feed lies in the folder named here.
-        got = job(spark, f"{out_dir}/nothing", published=published, **choice)
+        got = job(spark, f"{out_dir}/nothing", published=out_dir, **choice)
         assert got.collect() == job(spark, root, **choice).collect()
 
 
-def test_failed_build_leaves_the_earlier_tables(spark, out_dir, monkeypatch):
+def test_build_that_breaks_off_while_writing_changes_nothing(spark, out_dir, monkeypatch):
     feeds = Feeds.read_parquet(spark, data_dir("sf0.001"))
+    names = ("hospital_value", "state_benchmarks", "focus_list")
     publish.publish_bundle(feeds, out_dir)
-    before = spark.read.parquet(f"{out_dir}/hospital_value").count()
+    before = [rows(t) for t in read_published(spark, out_dir, *names)]
 
     def fail(*_):
         raise RuntimeError("made to fail by the test")
 
-    monkeypatch.setattr(publish, "run_summary", fail)
+    # The run summary is written after three other tables; its failure comes between two writes.
+    broken = spark.range(1).select(F.raise_error(F.lit("made to fail by the test")).alias("x"))
+    monkeypatch.setattr(publish, "run_summary", lambda *_: broken)
     fewer = Feeds(feeds.roster.where("row_no <= 5"), feeds.spending, feeds.survey, feeds.visits, feeds.infection)
-    with pytest.raises(RuntimeError):
+    with pytest.raises(Exception, match="made to fail by the test"):
         publish.scorecard_build(fewer, out_dir)
-    assert spark.read.parquet(f"{out_dir}/hospital_value").count() == before > 5
+    assert len(os.listdir(os.path.join(out_dir, "versions"))) == 2
+    assert [rows(t) for t in read_published(spark, out_dir, *names)] == before
+
+    monkeypatch.setattr(versions, "_last", fail)  # all tables are written, but not made current
+    with pytest.raises(RuntimeError):
+        publish.publish_bundle(fewer, out_dir)
+    monkeypatch.undo()
+    assert [rows(t) for t in read_published(spark, out_dir, *names)] == before
+    publish.publish_bundle(fewer, out_dir)
+    assert read_published(spark, out_dir, "hospital_value")[0].count() <= 5 < len(before[0])
+
+
+def test_tables_of_one_publication_are_read_together(spark, out_dir):
+    with pytest.raises(NothingPublished):
+        read_published(spark, out_dir, "a")
+    for n in range(3):
+        publish_version(spark, {"a": spark.range(n), "b": spark.range(n)}, out_dir)
+        first = read_published(spark, out_dir, "a", "b")
+        assert [t.count() for t in first] == [n, n]
+    publish_version(spark, {"a": spark.range(9)}, out_dir)
+    assert first[0].count() == 2  # a job that reads an older version can go on
+
+
+def test_release_is_held_back_if_a_figure_collapses(spark, out_dir):
+    feeds = Feeds.read_parquet(spark, data_dir("sf0.001"))
+    publish.publish_bundle(feeds, out_dir)
+    before = rows(read_published(spark, out_dir, "hospital_value")[0])
+    # Half of the spending ids are damaged, so half of the value scores are lost.
+    damaged = feeds.spending.withColumn("facility_id", F.when(F.col("row_no") % 2 == 0, F.concat(F.lit("X"), "facility_id")).otherwise(F.col("facility_id")))
+    checks = {r["check"]: r for r in publish.guarded_release(Feeds(feeds.roster, damaged, feeds.survey, feeds.visits, feeds.infection), out_dir).collect()}
+    assert set(checks) == {"facilities", "experience", "readmission", "infection", "spending", "value", "states"}
+    assert not checks["spending"]["passed"] and not checks["value"]["passed"] and checks["experience"]["passed"]
+    assert checks["facilities"]["before"] == checks["facilities"]["after"] == len(before)
+    assert not any(r["published"] for r in checks.values())
+    assert rows(read_published(spark, out_dir, "hospital_value")[0]) == before
+
+    fewer = Feeds(feeds.roster.where("row_no > 3"), feeds.spending, feeds.survey, feeds.visits, feeds.infection)
+    assert all(r["passed"] and r["published"] for r in publish.guarded_release(fewer, out_dir).collect())
+    assert read_published(spark, out_dir, "hospital_value")[0].count() < len(before)

@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--ownership", default="")
     parser.add_argument("--type", dest="hospital_type", default="")
     parser.add_argument("--q", default="")
-    parser.add_argument("--published", help="an ordered_master table that dashboard filters read instead of the feeds")
+    parser.add_argument("--published", help="the output folder of a build, whose master dashboard filters read instead of the feeds")
     args = parser.parse_args(argv)
 
     spark = SparkSession.getActiveSession()

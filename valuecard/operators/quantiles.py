@@ -8,10 +8,10 @@ meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuecard.operators.positions import value_offsets
+from valuecard.session import checkpoint_dir
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, count_name: str = "n", name: str = "quantile") -> DataFrame:
@@ -19,18 +19,30 @@ def exact_quantile(df: DataFrame, col: str, q: float, count_name: str = "n", nam
 
     With the values sorted as x[0..n-1] and h = q (n - 1), the quantile is
     x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]); null when n is 0.
+
+    The counts of distinct values are sorted and stored once. One sum per partition tells which
+    partitions hold the two values, and only those are searched.
     """
-    ordered = value_offsets(df.select(F.col(col).alias("v")), "v").checkpoint(eager=True)
-    n = ordered.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    values = df.select(F.col(col).alias("v")).where("v is not null")
+    ordered = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).orderBy("v").checkpoint(eager=True)
+    tagged = ordered.withColumn("part", F.spark_partition_id())
+    sums = tagged.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    n = sum(row["n"] for row in sums)
     h = float(q) * max(n - 1, 0)
-    k = int(h)
-
-    def at(i: int):
-        return F.max(F.when((F.col("before") <= i) & (F.col("before") + F.col("n") > i), F.col("v")))
-
-    picked = ordered.agg(at(k).alias("lo"), at(k + 1).alias("hi"))
-    value = F.col("lo") if h == k else F.col("lo") + F.lit(h - k) * (F.col("hi") - F.col("lo"))
-    return picked.select(F.lit(n).cast("long").alias(count_name), value.alias(name))
+    found = []
+    for wanted in (int(h), min(int(h) + 1, n - 1)) if n else ():
+        before = 0
+        for row in sums:
+            if before + row["n"] > wanted:
+                break
+            before += row["n"]
+        upto = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+        inside = tagged.where(F.col("part") == row["part"]).select("v", upto.alias("upto"))
+        found.append(inside.where(F.col("upto") > wanted - before).agg(F.min("v")).first()[0])
+    value = found[0] + (h - int(h)) * (found[1] - found[0]) if found else None
+    return spark.createDataFrame([(n, value)], f"{count_name} long, {name} double")
 
 
 def approx_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000,

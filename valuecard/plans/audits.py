@@ -106,19 +106,11 @@ def repeated_feed_rows(feeds: Feeds) -> DataFrame:
 
 def roster_duplicates(roster: DataFrame) -> DataFrame:
     """Roster ids with several lines: the kept (first) line and the dropped ones."""
-    lines = roster.select(clean_id(ID).alias(ID), F.col(ORDER).cast("long").alias("row_no"))
-    grouped = (
-        lines.where(F.col(ID).isNotNull())
-        .groupBy(ID)
-        .agg(F.count(F.lit(1)).alias("lines"), F.min("row_no").alias("kept_row_no"), F.collect_list("row_no").alias("all"))
-        .where(F.col("lines") >= 2)
-    )
-    return grouped.select(
-        ID,
-        F.col("lines").cast("long").alias("lines"),
-        "kept_row_no",
-        F.slice(F.array_sort("all"), 2, F.col("lines").cast("int") - 1).alias("dropped_row_nos"),
-    )
+    lines = roster.select(clean_id(ID).alias(ID), F.col(ORDER).cast("long").alias("row_no")).where(F.col(ID).isNotNull())
+    # Nearly all ids have a single line, so numbers are only gathered for the others.
+    repeated = lines.groupBy(ID).agg(F.count(F.lit(1)).alias("lines"), F.min("row_no").alias("kept_row_no")).where("lines >= 2")
+    dropped = lines.join(repeated, ID).where("row_no > kept_row_no").groupBy(ID, "lines", "kept_row_no")
+    return dropped.agg(F.array_sort(F.collect_list("row_no")).alias("dropped_row_nos"))
 
 
 def stale_period_rows(feeds: Feeds) -> DataFrame:

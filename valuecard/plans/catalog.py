@@ -40,7 +40,7 @@ def _master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _serving(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
-    """The serving table, from the published master at ``published`` if given, else from the feeds."""
+    """The serving table, from the last build published at ``published`` if given, else from the feeds."""
     master = publish.read_ordered_master(spark, published) if published else _master(spark, root)
     return serving.serving_table(master)
 
@@ -279,8 +279,15 @@ def scorecard_from_csv(spark: SparkSession, root: str, out_dir: str | None = Non
 def dashboard_data_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build and publish the scorecard, then the dashboard data from its published master."""
     out = _out(spark, out_dir, "scorecard")
-    built = publish.scorecard_build(_feeds(spark, root), out)
-    return publish.dashboard_data_build(spark, built.paths["hospital_value"], publish._path(out, "dashboard"))
+    publish.scorecard_build(_feeds(spark, root), out)
+    return publish.dashboard_data_build(spark, out, publish._path(out, "dashboard"))
+
+
+def guarded_release(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the first release, then the next one unless it fails a check; returns the checks."""
+    out = _out(spark, out_dir, "guarded_release")
+    publish.publish_bundle(_feeds(spark, root), out)
+    return publish.guarded_release(_feeds(spark, root, NEXT), out)
 
 
 # ----------------------------------------------------------------------------- serving
@@ -358,7 +365,7 @@ def published_dashboard(spark: SparkSession, root: str, state: str = "", ownersh
     Without the location of a published master, one is built and published first.
     """
     if not published:
-        published = publish._path(_out(spark, out_dir, "dashboard"), "ordered_master")
+        published = _out(spark, out_dir, "dashboard")
         publish.publish_ordered_master(_feeds(spark, root), published)
     flt = serving.DashboardFilter(state, ownership, hospital_type, q)
     return serving.filter_sections(_serving(spark, root, published), flt)

@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from valuecard.plans import hospital as H
-from valuecard.plans.loads import feed_period, spending_load
+from valuecard.plans.loads import feed_period, kept_lines, spending_load
 from valuecard.plans.publish import scorecard_build
+from valuecard.session import checkpoint_dir
 from valuecard.sources.csv import read_csv_feed
 from valuecard.sources.tables import Feeds
 
@@ -65,20 +66,28 @@ def feeds_from_csv(spark: SparkSession, paths: Mapping[str, str]) -> Feeds:
 
     Columns are found by header, and a missing one that the scorecard needs fails the read.
     A line's place in its file becomes its order. Text stays as it is, for the loads to clean.
+    Each file is parsed when its feed is first used. The lines that a scorecard uses, a small
+    part of most feeds, are then stored for all later reads.
     """
 
     def reader(table: str):
         required = [h for h, c in HEADERS[table].items() if c in H.REQUIRED_COLUMNS[table]]
-        return lambda: read_csv_feed(
-            spark,
-            paths[table],
-            HEADERS[table],
-            required=required,
-            blank_first_header=FACILITY_ID if table == H.SPENDING else None,
-            order_name=H.ORDER,
-            null_markers=False,
-        )
 
+        def read() -> DataFrame:
+            lines = read_csv_feed(
+                spark,
+                paths[table],
+                HEADERS[table],
+                required=required,
+                blank_first_header=FACILITY_ID if table == H.SPENDING else None,
+                order_name=H.ORDER,
+                null_markers=False,
+            )
+            return lines if table == H.ROSTER else kept_lines(H.FEED_BY_TABLE[table], lines).checkpoint(eager=True)
+
+        return read
+
+    checkpoint_dir(spark)
     return Feeds(*(reader(t) for t in H.TABLES))
 
 

@@ -1,8 +1,8 @@
 """Publishing jobs: the scorecard build, the dashboard data build and their table sinks.
 
-A build derives every output from one master. The master and all tables made from it are
-worked out and checkpointed before the first one is published. They agree with each other
-even if an executor is lost mid-job, and a build that fails leaves the earlier tables alone.
+A build derives every output from one master, and publishes all its tables as one version
+(:mod:`valuecard.sinks.versions`). Readers see the tables of one build at any time: those of the
+last one that was completed.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuecard.functions import utrim
+from valuecard.functions.regions import OTHER_REGION
 from valuecard.plans import hospital as H
 from valuecard.plans.loads import measure_periods
 from valuecard.plans.master import build_master, published
 from valuecard.plans.reports import focus_list, run_summary, state_benchmarks
 from valuecard.plans.serving import baseline_kpis, facet_values, published_serving, serving_table
-from valuecard.sinks.files import write_csv, write_json_lines, write_parquet
+from valuecard.sinks.files import write_csv, write_json_lines
+from valuecard.sinks.versions import publish_version, read_published
 from valuecard.sources.csv import read_csv_feed
 from valuecard.sources.tables import Feeds
 
@@ -87,17 +90,10 @@ def _bundle(master: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _publish(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    paths = {name: _path(out_dir, name) for name in tables}
-    for name, table in tables.items():
-        write_parquet(table, paths[name])
-    return paths
-
-
 def publish_bundle(feeds: Feeds, out_dir: str) -> DataFrame:
-    """Write hospital_value, state_benchmarks and focus_list from one master; return row counts."""
+    """Publish hospital_value, state_benchmarks and focus_list from one master; return row counts."""
     master = build_master(feeds).checkpoint(eager=True)
-    return _counts(master.sparkSession, _publish(_bundle(master), out_dir))
+    return _counts(master.sparkSession, publish_version(master.sparkSession, _bundle(master), out_dir))
 
 
 def facility_extract(master: DataFrame) -> DataFrame:
@@ -138,40 +134,77 @@ class BuildOutputs:
 
 
 def scorecard_build(feeds: Feeds, out_dir: str) -> BuildOutputs:
-    """The whole scorecard job: one master, every published table derived from it."""
+    """The whole scorecard job: one master, every published table derived from it.
+
+    The reporting tool can't look up versions, so its CSV files lie at a fixed place. They are
+    written last, from the tables that were just published.
+    """
     master = build_master(feeds).checkpoint(eager=True)
     tables = _bundle(master)
-    summary = run_summary(master, measure_periods(feeds)).checkpoint(eager=True)
-    paths = _publish({**tables, "run_summary": summary, "ordered_master": master}, out_dir)
+    summary = run_summary(master, measure_periods(feeds))
+    paths = publish_version(master.sparkSession, {**tables, "run_summary": summary, "ordered_master": master}, out_dir)
     paths.update(write_bi_extract(master, out_dir, tables["focus_list"], tables["state_benchmarks"]))
     return BuildOutputs(published(master), paths)
 
 
-def publish_ordered_master(feeds: Feeds, path: str) -> None:
-    """Write the master with its roster order, which is all that dashboard filters need."""
-    write_parquet(build_master(feeds), path)
+def publish_ordered_master(feeds: Feeds, out_dir: str) -> None:
+    """Publish the master with its roster order, which is all that dashboard filters need."""
+    publish_version(feeds.roster.sparkSession, {"ordered_master": build_master(feeds)}, out_dir)
 
 
-def read_ordered_master(spark: SparkSession, path: str) -> DataFrame:
-    master = spark.read.parquet(path)
-    missing = [c for c in (*H.MASTER_COLUMNS, H.ROSTER_ORDER) if c not in master.columns]
-    if missing:
-        raise ValueError(f"{path}: not a master with roster order, missing {missing}")
-    return master
+def read_ordered_master(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The master of the last build that was published at ``out_dir``, with its roster order."""
+    return read_published(spark, out_dir, "ordered_master")[0]
 
 
-def dashboard_data_build(spark: SparkSession, master_path: str, out_dir: str) -> DataFrame:
-    """From a published master: serving table, baseline figures, facet choices, JSON records."""
-    master = spark.read.parquet(master_path)
+def dashboard_data_build(spark: SparkSession, scorecard_dir: str, out_dir: str) -> DataFrame:
+    """From the master published at ``scorecard_dir``: serving table, baseline figures, facet choices, JSON records."""
+    master = read_published(spark, scorecard_dir, "hospital_value")[0]
     missing = [c for c in H.MASTER_COLUMNS if c not in master.columns]
     if missing:
-        raise ValueError(f"{master_path}: not a published master, missing {missing}")
+        raise ValueError(f"{scorecard_dir}: not a published master, missing {missing}")
     master = master.select(*[F.col(c).cast(MASTER_TYPES[c]).alias(c) for c in H.MASTER_COLUMNS])
     serving = serving_table(master.withColumn(H.ROSTER_ORDER, F.lit(None).cast("long"))).drop(H.ROSTER_ORDER)
     serving = serving.checkpoint(eager=True)
-    write_parquet(serving, _path(out_dir, "serving_table"))
-    write_parquet(baseline_kpis(serving), _path(out_dir, "baseline_kpis"))
-    write_parquet(facet_values(serving), _path(out_dir, "facet_values"))
+    tables = {"serving_table": serving, "baseline_kpis": baseline_kpis(serving), "facet_values": facet_values(serving)}
+    publish_version(spark, tables, out_dir)
     write_json_lines(serving.drop(H.ID).select(*[F.col(c).alias(k) for c, k in H.RECORD_KEYS.items()]),
                      _path(out_dir, "records_json"))
     return published_serving(serving)
+
+
+# ---------------------------------------------------------------------------------------
+# Guarded releases
+
+#: Share of each figure that a new release must keep.
+KEPT_TENTHS = 9
+
+
+def release_figures(master: DataFrame) -> DataFrame:
+    """One row: how many facilities have each measure, and how many states have scored ones."""
+    named_state = F.when(F.col("value_score").isNotNull() & (F.col("region") != F.lit(OTHER_REGION)), utrim(F.col("state")))
+    return master.agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.count("experience_star").alias("experience"),
+        F.count("readmission_rate").alias("readmission"),
+        F.count("hai_sir_avg").alias("infection"),
+        F.count("mspb").alias("spending"),
+        F.count("value_score").alias("value"),
+        F.count_distinct(named_state).alias("states"),
+    )
+
+
+def guarded_release(feeds: Feeds, out_dir: str) -> DataFrame:
+    """Build a release, and publish it at ``out_dir`` only if no figure has collapsed.
+
+    Each figure must keep nine tenths of what the published build has. One row per figure, with
+    ``published`` telling on each whether all passed. If not, the published tables stay.
+    """
+    spark = feeds.roster.sparkSession
+    master = build_master(feeds).checkpoint(eager=True)
+    before, after = (release_figures(m).first().asDict() for m in (read_published(spark, out_dir, "hospital_value")[0], master))
+    passed = {name: 10 * after[name] >= KEPT_TENTHS * before[name] for name in before}
+    if all(passed.values()):
+        publish_version(spark, _bundle(master), out_dir)
+    rows = [(name, before[name], after[name], passed[name], all(passed.values())) for name in before]
+    return spark.createDataFrame(rows, "check string, before long, after long, passed boolean, published boolean")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuecard.functions import read_rule
+from valuecard.session import checkpoint_dir
 from valuecard.sources.tables import SchemaError
 
 CSV_READ_OPTIONS = {
@@ -29,6 +30,11 @@ CSV_READ_OPTIONS = {
     "inferSchema": "false",
 }
 
+#: A split takes about 200 bytes, so these take up to 10 MB.
+MAX_BROADCAST_SPLITS = 50_000
+#: Keys that the lines of a split are spread over otherwise.
+_SALTS = 64
+
 BOM = "\ufeff"
 FIRST_ID_HEADER = "Facility ID"
 
@@ -51,22 +57,26 @@ def tag_file_order(df: DataFrame) -> DataFrame:
     )
 
 
-def line_numbers(tagged: DataFrame, name: str = "line_no") -> DataFrame:
+def line_numbers(tagged: DataFrame, name: str = "line_no", broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """Number rows tagged by :func:`tag_file_order` 1.. in file order.
 
     A file split is read in order by one task, so inside a split the generated ids rise
     in file order; splits are ordered by (file path, start offset). Only one count per
-    split is gathered in one place.
+    split is gathered in one place. Up to ``broadcast_splits`` of these go to every task, which
+    spares the lines a shuffle. Beyond that the lines of each split are spread over tasks.
     """
-    splits = tagged.groupBy("__file", "__start").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    before = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "__file", "__start", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")
-    )
-    numbered = tagged.join(F.broadcast(offsets), ["__file", "__start"])
-    return numbered.withColumn(
-        name, (F.col("__off") + F.col("__mid") - F.col("__first") + F.lit(1)).cast("long")
-    ).drop("__file", "__start", "__mid", "__first", "__off")
+    checkpoint_dir(tagged.sparkSession)
+    split = ["__file", "__start"]
+    splits = tagged.groupBy(*split).agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    offset = (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + F.lit(1)).alias("__offset")
+    offsets = splits.select(*split, offset).checkpoint(eager=True)
+    if offsets.count() <= broadcast_splits:
+        numbered = tagged.join(F.broadcast(offsets), split)
+    else:
+        spread = offsets.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        numbered = tagged.withColumn("__salt", F.pmod(F.xxhash64("__mid"), F.lit(_SALTS)).cast("int")).join(spread, [*split, "__salt"])
+    return numbered.withColumn(name, (F.col("__offset") + F.col("__mid")).cast("long")).drop(*split, "__mid", "__offset", "__salt")
 
 
 def read_csv_feed(
