@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecard.functions import cleaned_and_repaired
-from valuecard.plans import audits, csv_inputs, estimates, loads, publish, releases, reports, reviews, serving
+from valuecard.plans import audits, confidence, csv_inputs, estimates, linkage, loads, publish, releases, reports, reviews, serving
 from valuecard.plans import hospital as H
 from valuecard.plans import master as M
 from valuecard.session import checkpoint_dir, output_dir
@@ -178,6 +178,14 @@ def focus_drivers(spark: SparkSession, root: str) -> DataFrame:
     return reviews.focus_drivers(_master(spark, root))
 
 
+def peer_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return confidence.peer_outliers(_master(spark, root))
+
+
+def rank_confidence(spark: SparkSession, root: str) -> DataFrame:
+    return confidence.rank_confidence(_master(spark, root).checkpoint(eager=True))
+
+
 # ---------------------------------------------------------------------------- releases
 
 
@@ -243,6 +251,10 @@ def orphan_feed_ids(spark: SparkSession, root: str) -> DataFrame:
     return audits.orphan_feed_ids(_feeds(spark, root), KEY_WIDTH)
 
 
+def facility_linkage(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.facility_linkage(_feeds(spark, root))
+
+
 def measure_completeness(spark: SparkSession, root: str) -> DataFrame:
     return audits.measure_completeness(_feeds(spark, root))
 
