@@ -307,3 +307,85 @@ def test_line_numbers_of_many_files(spark, out_dir):
     for most in (1000, 0):
         numbered = line_numbers(tagged, broadcast_splits=most)
         assert [tuple(r) for r in numbered.orderBy("line_no").select("line_no", "a").collect()] == list(enumerate(want, 1))
+
+
+def figures(df, *keys: str) -> dict:
+    """Rows by their first columns, with numbers rounded to what the tests state."""
+    rounded = lambda v: round(v, 3) if isinstance(v, float) else v
+    n = len(keys) or 1
+    return {(tuple(r)[0] if n == 1 else tuple(r)[:n]): tuple(map(rounded, tuple(r)[n:])) for r in df.collect()}
+
+
+def test_benchmarks_by_region_type_and_ownership(master):
+    # hospitals, then mean experience, readmission, infection, spending, quality, value, and the rank
+    assert figures(reports.region_benchmarks(master)) == {
+        "Northeast": (2, 4, 10, 0.5, 0.9, 77.5, 90, 1),
+        "Other": (1, 4, None, None, 1, 80, 80, 2),
+        "West": (2, 1, 12.5, None, 0.625, 47.5, 60, 3),
+        "South": (3, 2.667, 17.667, 1.5, 1.175, 34.444, 18.97, 4),
+        "Territory": (1, None, None, None, None, None, None, None),
+    }
+    assert figures(reports.type_benchmarks(master)) == {
+        "Acute": (7, 3.4, 15.1, 1, 1.08, 59.722, 60.588, 1),
+        "Critical Access": (2, 2, None, 1, 0.5, 37.5, 55, 2),
+    }
+    assert figures(reports.ownership_benchmarks(master)) == {
+        "Nonprofit": (4, 3.5, 14, 0.5, 0.975, 66.25, 71.818, 1),
+        "Government": (3, 4, 13.75, 1, 1.25, 67.5, 60, 2),
+        "Proprietary": (2, 1.5, 20, 2, 0.625, 16.667, 10.667, 3),
+    }
+
+
+def test_counts_by_label_and_state(master):
+    assert figures(reports.focus_breakdown(master)) == {H.HIGH_SPEND: (1,), H.LOW_VALUE: (1,), H.OK: (7,)}
+    assert figures(reports.focus_breakdown(master.where("state = 'PR'"))) == {H.HIGH_SPEND: (0,), H.LOW_VALUE: (0,), H.OK: (1,)}
+    # hospitals, then those with spending, experience, readmission, infection, quality and value
+    assert figures(reports.component_coverage(master)) == {
+        "AL": (1, 0, 1, 1, 1, 1, 0),
+        "FL": (2, 2, 2, 2, 1, 2, 2),
+        "NY": (2, 2, 2, 1, 2, 2, 2),
+        "OR": (2, 2, 1, 1, 0, 2, 1),
+        "PR": (1, 0, 0, 0, 0, 0, 0),
+    }
+
+
+def test_states_by_value(feeds, master):
+    # Value from experience and spending alone: stars / 5 * 100 / spending index.
+    got = {r["state"]: (r["hospitals"], r["scored"], r["avg_value"], r["rank"]) for r in reports.best_value_states(feeds).collect()}
+    assert got == {"NY": (2, 2, 92.5, 1), "FL": (2, 2, 34.182, 2), "AL": (1, 0, None, None), "OR": (2, 0, None, None), "PR": (1, 0, None, None)}
+    best = serving.top_states_by_ownership(serving.serving_table(master))
+    assert figures(best, "ownership", "rank") == {
+        ("Government", 1): ("OR", 60), ("Nonprofit", 1): ("NY", 90), ("Nonprofit", 2): ("FL", 27.273), ("Proprietary", 1): ("FL", 10.667),
+    }
+
+
+def test_figures_of_a_selection(spark, master):
+    picked = spark.createDataFrame([("100001",), ("100002",), ("100002",), ("unknown",)], "facility_id string")
+    table = serving.serving_table(master)
+    assert [tuple(r) for r in serving.cross_filter(table, picked).collect()] == [(2, 2, 2.0, 1.175, 19.0)]
+    assert [tuple(r) for r in serving.cross_filter(table, picked.limit(0)).collect()] == [(0, 0, None, None, None)]
+
+
+def test_lines_outside_the_period(feeds):
+    # lines, then those in the feed's period, in another one, and without both dates
+    assert figures(audits.stale_period_rows(feeds)) == {
+        "spending": (10, 8, 1, 1), "survey": (10, 10, 0, 0), "readmission": (7, 7, 0, 0), "infection": (7, 7, 0, 0),
+    }
+
+
+def test_repaired_ids_bring_spending_back(feeds):
+    """Line ``10001.0`` lost the first zero of 010001."""
+    from valuecard.functions import cleaned_and_repaired
+
+    got = {r["facility_id"]: r for r in build_master(feeds, cleaned_and_repaired(6)).collect()}
+    want = {**EXPECTED, "010001": ("South", 4, 15, 1, 1, 1, 60, 3, 60, H.OK)}
+    assert set(got) == set(want)
+    assert all(close(got[i][c], v) for i, values in want.items() for c, v in zip(COLUMNS, values))
+
+
+def test_one_filter_answers_all_views(master):
+    shown = serving.dashboard_refresh(serving.serving_table(master), serving.DashboardFilter(ownership="Nonprofit", hospital_type="Acute"))
+    assert [tuple(r) for r in shown.kpis.collect()] == [(3, 3, 3.67, 0.967, 77.4)]
+    assert [r["facility_name"] for r in shown.table_page.orderBy("position").collect()] == ["Coral Hospital", "Delta Center", "Isle MEDICAL"]
+    assert {(r["facility_id"], r["mspb"], r["quality"]) for r in shown.scatter_series.collect()} == {("100002", 1.1, 30), ("330001", 0.8, 100), ("990001", 1, 80)}
+    assert [(r["state"], r["avg_value"]) for r in shown.top_states.orderBy("rank").collect()] == [("NY", 125), ("FL", 27.273)]

@@ -193,3 +193,13 @@ def test_release_is_held_back_if_a_figure_collapses(spark, out_dir):
     fewer = Feeds(feeds.roster.where("row_no > 3"), feeds.spending, feeds.survey, feeds.visits, feeds.infection)
     assert all(r["passed"] and r["published"] for r in publish.guarded_release(fewer, out_dir).collect())
     assert read_published(spark, out_dir, "hospital_value")[0].count() < len(before)
+
+
+def test_dashboard_refresh_writes_its_other_results(spark, out_dir):
+    root, choice = data_dir("sf0.001"), {"hospital_type": "Acute Care"}
+    catalog.scorecard_build(spark, root, out_dir=out_dir)
+    catalog.dashboard_refresh(spark, root, published=out_dir, out_dir=f"{out_dir}/refresh", **choice)
+    for name in ("table_page", "scatter_series", "top_states"):
+        written = spark.read.parquet(f"{out_dir}/refresh/{name}")
+        expected = getattr(catalog, name)(spark, root, published=out_dir, **choice)
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, expected.collect())) != []
