@@ -75,6 +75,14 @@ def test_any_text_has_the_tokenizers_ids(text):
 _cached: list = []
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t", "\u3000 "])
+def test_long_white_space(tokenizer, space):
+    for before, after in (("", ""), ("a", "word"), ("a.", " b"), ("", "\nb"), ("", "<|endoftext|>")):
+        text = before + space * 12_000 + after
+        assert token_ids(read_vocabulary(), text).tolist() == ids_of(tokenizer, text)
+    assert len(token_ids(read_vocabulary(), space * 2_000_000 + "end")) > 1000
+
+
 def test_numbers_have_no_gaps(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, id % 7, null) as g", "id % 500 as o").checkpoint()
     found = numbered(rows.na.fill(9), "g", ["o"], "n", parts=5).toPandas()

@@ -48,13 +48,13 @@ def test_counts_match_a_plain_version(odd_docs):
 def test_texts_unlike_their_language_are_dropped(mixed_corpus):
     docs, _ = mixed_corpus
     known = references(docs)
-    assert [*known] == ["en"]
+    assert known.languages == ["en"]
     kept = {r["input"]["doc_id"] for r in judge(docs, known).where("kept").collect()}
     assert {i for i in range(360) if i % 6 != 5} <= kept
     assert len(kept) < 330
 
 
-def test_languages_without_common_words_or_reference(spark, mixed_corpus):
+def test_clean_texts_of_rare_and_unknown_languages_stay(spark, mixed_corpus):
     """The Russian- and Greek-looking texts are made up: the letters of English-looking ones are replaced."""
     docs, _ = mixed_corpus
     rng = random.Random(6)
@@ -62,10 +62,10 @@ def test_languages_without_common_words_or_reference(spark, mixed_corpus):
     rows = [(1000 + i, prose(rng, 200).translate(russian), "ru") for i in range(30)] + [(2000 + i, prose(rng, 200).translate(greek), lang) for i, lang in enumerate(["el", "el", None])]
     docs = docs.union(spark.createDataFrame(rows, docs.schema))
     known = references(docs)
-    assert [*known] == ["en", "ru"]
+    assert known.languages == ["el", "en", "ru"] and known.texts.tolist()[::2] == [2, 30]
     found = {r["input"]["doc_id"]: r for r in judge(docs, known).collect()}
     assert all(found[i]["kept"] for i, _, _ in rows)
-    assert found[1000]["class_distance"] is not None and found[2000]["class_distance"] is None
+    assert found[1000]["class_distance"] is not None and found[2000]["word_distance"] is not None and found[2002]["class_distance"] is None
     assert found[0]["input"].asDict().keys() == {*docs.columns}
 
 
@@ -102,7 +102,7 @@ def test_sampling_of_odd_rows(odd_docs, no_docs, mixed_corpus):
     for docs in (odd_docs, no_docs):
         assert fit_sampler(docs, labels.where("false")).verdicts().where("kept").count() == docs.count()
         assert fit_sampler(docs, labels).sample(docs).columns == docs.columns
-    assert references(no_docs) == {} and judge(no_docs, {}).count() == 0
+    assert references(no_docs).languages == [] and judge(no_docs, references(no_docs)).count() == 0
 
 
 def test_kth_largest(spark):
@@ -131,11 +131,13 @@ def test_pipeline_with_repeated_and_missing_ids(spark, mixed_corpus, tmp_path):
     # Id 0 has a leaked text and a clean one, id 2 a copy and a clean text; id 3 is repeated exactly, and a text without an id too.
     ids = [0, 0, 2, 3, None, *range(5, 60)]
     rows = [*zip(ids, texts, strict=True), (2, texts[10]), (3, texts[3]), (None, texts[4])]
-    spark.createDataFrame([(i, t, "en") for i, t in rows], docs.schema).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, t, "en", 7) for i, t in rows], "doc_id long, text string, lang string, row int").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
     labels.where("false").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
         stage(spark, stored, str(tmp_path)).write.parquet(f"{tmp_path}/{i}")
         stored = spark.read.parquet(f"{tmp_path}/{i}")
+    placed = corpus_pipeline.packing(spark, stored, str(tmp_path)).collect()
+    assert len({(r["doc_id"], r["row"], r["piece"]) for r in placed}) == len(placed) >= stored.count()
     assert sorted((r["text"], r["doc_id"] or -1) for r in stored.collect()) == sorted((t, i or -1) for i, t in list(zip(ids, texts, strict=True))[1:])

@@ -54,7 +54,7 @@ RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "
 URLS = [
     None, "", "no scheme", "http://", "https://Example.ORG/es/1", "http://www.example.org/es", "http://badexample.org/es/", "http://example.org/en/12?x=/es/", "http://example.org",
     "http://example.org/EN/1", "http://a+b.org/x(y)z#f", "http://aab.org/x(y", "ftp://x.com/fr/://y.org/", "http://x.org\n/en/1", "http://x.com/fr", "http://org/", "http://ünï.org/en/é?q", "http://example.org/es/", "http://example.org/es/",
-]
+]
 
 
 def plain_verdict(url):
@@ -77,6 +77,15 @@ def test_url_rules_match_a_plain_version(spark):
     assert judge_urls(pages, rules.where("false"), otherwise="block").where("verdict = 'block'").count() == len(URLS)
 
 
+def test_many_rules_under_one_token(spark):
+    """Made-up addresses of one busy site, with rules for hundreds of its folders."""
+    rules = [(f"busy.com/{i}", "block" if i % 2 else "allow") for i in range(400)]
+    rows = [(i, f"https://www.busy.com/{i}/page") for i in range(3000)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(rules, "rule string, verdict string"), otherwise="none").collect()
+    best = lambda i: next((str(i)[:n] for n in (4, 3, 2, 1) if int(str(i)[:n]) < 400 and str(int(str(i)[:n])) == str(i)[:n]), None)
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in found} == {i: (f"busy.com/{best(i)}", "block" if int(best(i)) % 2 else "allow") for i in range(3000)}
+
+
 def test_licences_in_other_dress(spark, odd_docs, no_docs):
     texts = [
         "MIT Licence\n\nCopyright (c) 2020 Someone Else\n\n" + MIT.replace("\n\n", "\n").upper(),

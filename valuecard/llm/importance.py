@@ -134,14 +134,11 @@ class Sampler:
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that were drawn, with all their columns."""
-        weighed = weigh(docs.withColumn(_KEY, column(self.key)), self.ratios, self.text, None, self.settings)
-        drawn = weighed.withColumn(_KEY, F.col("input").getField(_KEY)).where(_draw(_KEY, self.settings.seed) >= self.threshold)
+        weighed = weigh(docs, self.ratios, self.text, None, self.settings).withColumn("key", F.col("input").getField(self.key))
+        drawn = weighed.where(_draw("key", self.settings.seed) >= self.threshold)
         return drawn.select(*[F.col("input").getField(n).alias(n) for n in docs.columns])
 
 
-_KEY = "_sampled_key"
-
-
 def fit_sampler(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", good: str = "quality", settings: Settings = Settings()) -> Sampler:
     """Learn from ``labels`` (key, 1 if good) which documents of ``docs`` to draw.
 

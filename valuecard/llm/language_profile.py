@@ -1,14 +1,15 @@
 """Quality rules: does a text look like its language?
 
-Two histograms describe a text: its characters by class and its common words. The mean
-histograms of each language over the whole corpus are the references. A text is kept if
-it is near one language in both, by Jensen-Shannon distance. Short texts give noisy
-histograms, so each test holds only from a minimum length on. Texts of a language without
-a reference are judged by the plain rules alone.
+Two histograms describe a text: its characters by class and its common words. Those of each
+language over the whole corpus are the references; its most frequent words are the common ones.
+A text is kept if it is near one language in both, by Jensen-Shannon distance. Short texts
+give noisy histograms, so each test holds only from a minimum length on. The references of
+rare languages are noisy too, so the distance allowed is larger the fewer texts there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,23 +22,16 @@ from valuecard.llm.text_arrays import (
     NOT_SPACE,
     Words,
     column,
+    free_name,
     map_texts,
     mixed,
     runs,
+    slices,
     split_words,
     sums,
     text_bytes,
-    words_of,
 )
 
-#: The most frequent words of each language that texts are held against.
-COMMON_WORDS = {
-    "en": "the of and to a in is that for it as was with be by on not he his but are this from have which at",
-    "fr": "de la le et les des en un une que dans qui est pour par pas sur au plus il elle ce ne se avec",
-    "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero",
-}
-
 #: Classes of bytes: lower-case, upper-case, digits, white space, sentence marks, symbols, other alphabets.
 N_CLASSES = 7
 _CLASS = np.full(256, 5)
@@ -46,8 +40,11 @@ for _class, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58), [
     _CLASS[[*_bytes]] = _class
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-#: Shares are summed as whole numbers of this unit, so that the order of summing doesn't matter.
-_UNIT = 1_000_000
+
+#: Words are counted by hash in so many buckets. A common word outweighs all rare ones in its bucket.
+BUCKETS = 1 << 14
+#: Languages that a task counts at a time.
+_MOST_LANGUAGES = 64
 
 
 @dataclass(frozen=True)
@@ -62,17 +59,30 @@ class Limits:
     #: Characters and words from which the histograms count.
     min_class_chars: int = 200
     min_histogram_words: int = 100
-    #: Texts that a language needs to serve as a reference.
-    min_reference_texts: int = 20
+    #: Common words of each language.
+    common_words: int = 32
 
 
 FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def _vocabulary(common_words: dict[str, str]) -> np.ndarray:
-    """Sorted hashes of all common words."""
-    distinct = sorted({w for words in common_words.values() for w in words.split()})
-    return np.unique(words_of(pa.array([" ".join(distinct)]), NOT_SPACE).hashes())
+@dataclass
+class References:
+    """What a corpus's languages look like.
+
+    ``vocabulary`` has the buckets of all common words in ascending order. The histograms have
+    a row for each language, and ``texts`` the number of texts that it was made from.
+    """
+
+    languages: list[str]
+    texts: np.ndarray
+    vocabulary: np.ndarray
+    by_class: np.ndarray
+    by_word: np.ndarray
+
+    def allowed(self, most: float) -> np.ndarray:
+        """The distance allowed for each language: the error of a mean falls with the root of the number of texts."""
+        return most * (1 + 1 / np.sqrt(self.texts))
 
 
 def counts(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, Words]:
@@ -121,14 +131,18 @@ def histograms(data: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray) ->
     n = len(starts) - 1
     classes = np.stack([sums(_CLASS[data] == c, starts) for c in range(N_CLASSES)], 1)
     words = split_words(data, starts, _WORD_BYTES)
-    hashes = words.hashes()
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    at = np.where(vocabulary[at] == hashes, at, len(vocabulary))
+    column_of = np.full(BUCKETS, len(vocabulary))
+    column_of[vocabulary] = np.arange(len(vocabulary))
+    at = column_of[_buckets(words)]
     width = len(vocabulary) + 1
     common = np.bincount(words.owner * width + at, minlength=n * width).reshape(n, width)
     return _shares(classes), _shares(common)
 
 
+def _buckets(words: Words) -> np.ndarray:
+    return (words.hashes() % np.uint64(BUCKETS)).astype(np.int64)
+
+
 _WORD_BYTES = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 
 
@@ -149,42 +163,64 @@ def base_failed(counted: dict[str, np.ndarray], limits: Limits) -> np.ndarray:
     return (counted["n_words"] < limits.min_words) | (100 * counted["n_repeat_words"] > limits.max_repeated_percent * counted["n_words"])
 
 
-def references(docs: DataFrame, text: str = "text", language: str = "lang", common_words: dict[str, str] = COMMON_WORDS, limits: Limits = Limits()) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The mean histograms of each language over all texts that pass the plain rules.
+def references(docs: DataFrame, text: str = "text", language: str = "lang", limits: Limits = Limits()) -> References:
+    """The histograms of each language over all texts that pass the plain rules and are long enough.
 
-    Every language of the corpus counts, also those without ``common_words``: their texts
-    are then told by the characters, and by how few common words of others they have. A
-    language with fewer than ``limits.min_reference_texts`` texts has no reference.
+    Every such language of the corpus counts, by as little as one text.
     """
-    vocabulary = _vocabulary(common_words)
 
-    def work(texts: pa.Array) -> dict[str, pa.Array]:
-        counted, data, starts, _ = counts(texts)
-        both = np.concatenate(histograms(data, starts, vocabulary), 1)
-        both[base_failed(counted, limits) | (counted["n_words"] < limits.min_histogram_words)] = np.nan
-        listed = [None if np.isnan(row[0]) else row for row in np.rint(both * _UNIT)]
-        return {"shares": pa.array(listed, pa.list_(pa.float64()))}
-
-    known = docs.where(column(language).isNotNull())
-    shares = map_texts(known, text, work, "shares array<double>", [language]).where("shares is not null")
-    totals = shares.select(column("input").getField(language).alias("language"), F.posexplode("shares")).groupBy("language", "pos").agg(F.count("*").alias("n"), F.sum(F.col("col").cast("long")).alias("total"))
-    means = {}
-    for row in totals.where(F.col("n") >= limits.min_reference_texts).collect():
-        means.setdefault(row["language"], np.zeros(N_CLASSES + len(vocabulary) + 1))[row["pos"]] = row["total"] / row["n"] / _UNIT
-    return {name: (mean[:N_CLASSES], mean[N_CLASSES:]) for name, mean in sorted(means.items())}
-
-
-def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text: str = "text", keep: list[str] | None = None, common_words: dict[str, str] = COMMON_WORDS, limits: Limits = Limits(), language: str = "lang") -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for part in slices(batch, "text"):
+                counted, data, starts, _ = counts(part.column("text"))
+                usable = ~base_failed(counted, limits) & (counted["n_words"] >= limits.min_histogram_words)
+                words = split_words(data, starts, _WORD_BYTES)
+                buckets, owner = _buckets(words), words.owner
+                classes = np.stack([sums(_CLASS[data] == c, starts) for c in range(N_CLASSES)], 1)
+                names = part.column("language").to_numpy(zero_copy_only=False)
+                for name in set(names[usable]):
+                    own = usable & (names == name)
+                    total = totals.setdefault(name, np.zeros(1 + N_CLASSES + BUCKETS, np.int64))
+                    total[0] += own.sum()
+                    total[1 : 1 + N_CLASSES] += classes[own].sum(0)
+                    total[1 + N_CLASSES :] += np.bincount(buckets[own[owner]], minlength=BUCKETS)
+                if len(totals) > _MOST_LANGUAGES:
+                    yield from listed(totals)
+                    totals.clear()
+        yield from listed(totals)
+
+    def listed(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, total in totals.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(total[at])], ["language", "at", "n"])
+
+    rows = docs.select(column(language).cast("string").alias("language"), column(text).cast("string").alias("text")).where("language is not null")
+    counted = rows.mapInArrow(count, "language string, at long, n long").groupBy("language", "at").agg(F.sum("n").alias("n"))
+    found: dict[str, np.ndarray] = {}
+    for row in counted.toLocalIterator():
+        found.setdefault(row["language"], np.zeros(1 + N_CLASSES + BUCKETS))[row["at"]] = row["n"]
+    languages = sorted(found)
+    totals = np.array([found[name] for name in languages]).reshape(-1, 1 + N_CLASSES + BUCKETS)
+    by_bucket = totals[:, 1 + N_CLASSES :]
+    common = np.argsort(-by_bucket, axis=1, kind="stable")[:, : limits.common_words]
+    vocabulary = np.unique(common)
+    others = by_bucket.sum(1, keepdims=True) - by_bucket[:, vocabulary].sum(1, keepdims=True)
+    by_word = np.concatenate([by_bucket[:, vocabulary], others], 1)
+    return References(languages, totals[:, 0], vocabulary, _shares(totals[:, 1 : 1 + N_CLASSES]), _shares(by_word))
+
+
+def judge(docs: DataFrame, known: References | None, text: str = "text", keep: list[str] | None = None, limits: Limits = Limits(), language: str = "lang") -> DataFrame:
     """Count, measure and judge each text; a row for each row of ``docs``.
 
     The columns ``keep`` (all, if not given) come back in the struct ``input``. Then follow
     the counts (words, their characters, symbols, repeated lines, words in repeated runs of
-    three), the distances to the nearest language (null where the text is too short or its
-    own language has no reference), ``base_failed`` and ``kept``. Null counts as an empty text,
-    which fails for its length. Repeated rows are judged alike.
+    three), the distances to the nearest language (null where the text is too short, or its
+    language unknown), ``base_failed`` and ``kept``. Texts whose language is null or has no
+    usable text are judged by the plain rules alone. Null counts as an empty text, which
+    fails for its length. Repeated rows are judged alike.
     """
-    vocabulary = _vocabulary(common_words)
-    by_class, by_word = (np.array([pair[i] for pair in known.values()]) for i in (0, 1))
+    languages = known.languages if known else []
 
     def work(texts: pa.Array) -> dict[str, pa.Array]:
         counted, data, starts, _ = counts(texts)
@@ -192,12 +228,12 @@ def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text
         out = {name: pa.array(values, pa.int64()) for name, values in counted.items()}
         near = np.ones(len(texts), bool)
         measures = {"class_distance": None, "word_distance": None}
-        if known:
-            shares = histograms(data, starts, vocabulary)
-            distances = [distance(x, y) for x, y in zip(shares, (by_class, by_word), strict=True)]
+        if languages:
+            shares = histograms(data, starts, known.vocabulary)
+            distances = [distance(x, y) for x, y in zip(shares, (known.by_class, known.by_word), strict=True)]
             long = [np.diff(starts) >= limits.min_class_chars, counted["n_words"] >= limits.min_histogram_words]
             # The nearest language is the one whose larger overstepping is the smallest.
-            over = [np.where(ok[:, None], d / most, 0) for d, ok, most in zip(distances, long, (limits.max_class_distance, limits.max_word_distance), strict=True)]
+            over = [np.where(ok[:, None], d / known.allowed(most), 0) for d, ok, most in zip(distances, long, (limits.max_class_distance, limits.max_word_distance), strict=True)]
             nearest = np.maximum(*over).argmin(1)
             near = np.maximum(*over).min(1) <= 1
             for name, d, ok in zip(measures, distances, long, strict=True):
@@ -206,18 +242,15 @@ def judge(docs: DataFrame, known: dict[str, tuple[np.ndarray, np.ndarray]], text
         return out | {"base_failed": pa.array(failed), "kept": pa.array(near & ~failed)}
 
     results = f"{FEATURES}, class_distance double, word_distance double, base_failed boolean, kept boolean"
-    if not known:
+    if not languages:
         return map_texts(docs, text, work, results, keep)
-    marked = docs.withColumn(_MEASURED, F.coalesce(column(language).isin(*known), F.lit(False)))
-    judged = map_texts(marked, text, work, results, [*(docs.columns if keep is None else keep), _MEASURED])
-    measured = F.col("input").getField(_MEASURED)
+    mark = free_name(docs, "measured")
+    marked = docs.withColumn(mark, F.coalesce(column(language).isin(*languages), F.lit(False)))
+    judged = map_texts(marked, text, work, results, [*(docs.columns if keep is None else keep), mark])
+    measured = F.col("input").getField(mark)
     return judged.withColumns({
         "class_distance": F.when(measured, F.col("class_distance")),
         "word_distance": F.when(measured, F.col("word_distance")),
         "kept": F.when(measured, F.col("kept")).otherwise(~F.col("base_failed")),
-        "input": F.col("input").dropFields(_MEASURED),
+        "input": F.col("input").dropFields(mark),
     })
-
-
-#: Whether a text's language has a reference.
-_MEASURED = "_measured"

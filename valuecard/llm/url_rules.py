@@ -15,8 +15,8 @@ from valuecard.llm.text_arrays import column
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Up to so many rules the index is sent to every task, which spares busy tokens a shuffle.
-BROADCAST_RULES = 100_000
+#: Keys that the addresses of one token are spread over. Tokens like ``com`` are in most of them.
+SALTS = 64
 
 #: Filed under this token are rules without a complete token; every address has it.
 _ANY = ""
@@ -36,22 +36,20 @@ def _tokens(address: Column) -> Column:
     return F.array_distinct(F.split(address, "[./]"))
 
 
-def _index(rules: DataFrame, addresses: DataFrame, few: bool) -> DataFrame:
-    """Each rule with its regular expression and the rarest of its complete tokens.
+def _index(rules: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each rule with its regular expression and the rarest of its complete tokens, once for each salt.
 
-    A rule's last token is not complete: in an address it may go on. Tokens are counted before
-    any shuffle by token; with few rules, only the tokens that occur in them.
+    A rule's last token is not complete: in an address it may go on.
     """
     literal = F.regexp_replace("rule", r"([\\.^$|?*+()\[\]{}-])", r"\\$1")
     patterns = rules.select("rule", "verdict", F.concat(F.lit(r"^(?:[^/]*\.)?"), literal).alias("pattern"))
     parts = F.split("rule", "[./]")
     tokens = patterns.select("rule", F.explode(F.slice(parts, F.lit(1), F.size(parts) - 1)).alias("token")).where(F.col("token") != _ANY)
     seen = addresses.select(F.explode(_tokens(F.concat("host", "path"))).alias("token"))
-    if few:
-        seen = seen.join(F.broadcast(tokens.select("token").distinct()), "token", "left_semi")
     times = seen.groupBy("token").agg(F.count("*").alias("n"))
     rarest = tokens.join(times, "token", "left").groupBy("rule").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token")).getField("token").alias("token"))
-    return patterns.join(rarest, "rule", "left").withColumn("token", F.coalesce("token", F.lit(_ANY)))
+    filed = patterns.join(rarest, "rule", "left").withColumn("token", F.coalesce("token", F.lit(_ANY)))
+    return filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", otherwise: str = "allow") -> DataFrame:
@@ -68,9 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     rules = rules.where("rule is not null and verdict is not null").select("rule", "verdict").distinct()
     addresses = pages.select(column(key).alias("_key"), host(column(url)).alias("host"), path(column(url)).alias("path"))
     tokens = addresses.distinct().withColumn("token", F.explode(F.array_union(_tokens(F.concat("host", "path")), F.array(F.lit(_ANY)))))
-    few = rules.count() <= BROADCAST_RULES
-    index = _index(rules, addresses, few)
-    candidates = tokens.join(F.broadcast(index) if few else index, "token")
+    salted = tokens.withColumn("salt", F.pmod(F.xxhash64("_key", "path"), F.lit(SALTS)).cast("int"))
+    candidates = salted.join(_index(rules, addresses), ["token", "salt"])
     fitting = candidates.where(F.rlike(F.concat("host", "path"), F.col("pattern")))
     best = F.max(F.struct(F.length("rule").alias("length"), (F.col("verdict") != "allow").alias("strict"), "rule", "verdict")).alias("best")
     chosen = fitting.groupBy("_key", "host", "path").agg(best).toDF("k", "h", "p", "best")

@@ -7,6 +7,7 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 
 #: How this kind of tokenizer cuts a text before merging.
@@ -55,6 +56,21 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=special)
 
 
+#: Longer runs of white space exhaust the stack of the encoder's pattern.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
+
 def token_ids(vocabulary: bytes, text: str) -> np.ndarray:
-    """The text's ids; strings of special tokens become those tokens, as is that library's default."""
-    return encoder(vocabulary).encode_to_numpy(text, allowed_special="all", disallowed_special=())
+    """The text's ids; strings of special tokens become those tokens, as is that library's default.
+
+    Long runs of white space are cut out by the rule of the pattern: a run is a word of its own,
+    but for its last character if a word follows.
+    """
+    encoding, parts, at = encoder(vocabulary), [], 0
+    encode = lambda part: encoding.encode_to_numpy(part, allowed_special="all", disallowed_special=())
+    for run in _LONG_SPACE.finditer(text):
+        word_follows = run.end() < len(text) and not text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - word_follows
+        parts += [encode(text[at : run.start()]), encoding._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*parts, encode(text[at:])]).astype(np.uint32) if parts else encode(text)
