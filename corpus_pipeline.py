@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before kept and the f
 the other tables. ``run`` applies the stages in order and stores each one's result.
 
 Ids may repeat or be null, so the first stage gives each row a number of its own, by which
-later stages drop rows.
+later stages tell rows apart.
 """
 
 from __future__ import annotations
@@ -19,17 +19,24 @@ from valuecard.llm.importance import fit_sampler
 from valuecard.llm.near_duplicates import near_duplicates
 from valuecard.llm.packing import pack
 from valuecard.llm.phrase_index import contamination
+from valuecard.llm.text_arrays import column, free_name
 from valuecard.llm.vocabulary import read_vocabulary
 from valuecard.session import checkpoint_dir
 
-#: The column of row numbers, fixed once the first stage's result is stored.
-ROW = "_row"
+#: Marks the column of row numbers in the schema, so that it may have any name that is free.
+IS_ROW_NUMBER = "is_row_number"
+
+
+def row_number(docs: DataFrame) -> str:
+    """The column of row numbers, which are fixed once the first stage's result is stored."""
+    return next(field.name for field in docs.schema if field.metadata.get(IS_ROW_NUMBER))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or look like no language."""
     judged = language_profile.judge(docs, language_profile.references(docs))
-    return judged.where("kept").select("input.*").withColumn(ROW, F.monotonically_increasing_id())
+    number = F.monotonically_increasing_id().alias(free_name(docs, "row"), metadata={IS_ROW_NUMBER: True})
+    return judged.where("kept").select("input.*", number)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,21 +46,27 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, key=ROW).where("not kept"))
+    return _without(docs, near_duplicates(docs, key=row_number(docs)).where("not kept"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), key=ROW).where("n_hit > 0"))
+    return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), key=row_number(docs)).where("n_hit > 0"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return pack(docs, read_vocabulary())
+    """Give every piece of every document its place in a training sequence.
+
+    ``row`` tells the pieces of documents apart whose ids are equal or null.
+    """
+    named = docs.select(F.struct("doc_id", F.col(row_number(docs)).alias("row")).alias("document"), "text")
+    placed = pack(named, read_vocabulary(), key="document")
+    return placed.select("document.*", *[c for c in placed.columns if c != "document"])
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select(F.col(ROW).alias("_dropped")), F.col(ROW) == F.col("_dropped"), "left_anti")
+    row = row_number(docs)
+    return docs.join(dropped.select(row), row, "left_anti").select(*[column(c) for c in docs.columns])
 
 
 STAGES = [
