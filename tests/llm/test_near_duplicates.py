@@ -35,7 +35,8 @@ def test_graded_copies_of_one_text(spark):
     words = prose(rng, 150).split()
     texts = {i: " ".join(f"w{i}x{j}" if rng.random() < i % 12 / 150 else w for j, w in enumerate(words)) for i in range(150)}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
-    assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs, settings=Settings(shingle_words=4)).collect()} == plain_groups(texts, 4)
+    for part in (2000, 7):  # whole bands, and divided ones
+        assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs, settings=Settings(shingle_words=4, part=part)).collect()} == plain_groups(texts, 4)
 
 
 def test_rows_without_a_key_and_empty_tables(spark, no_docs):

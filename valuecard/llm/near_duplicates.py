@@ -41,6 +41,8 @@ class Settings:
     percent: int = 80
     bands: int = 32
     rows: int = 4
+    #: Members of a band that are compared in one task. Larger bands are divided, and each two parts are a task.
+    part: int = 2000
     #: Standard errors that an estimate may fall short of the required similarity.
     margin: float = 5.5
 
@@ -159,14 +161,20 @@ def _remaining_links(crowded: DataFrame, nodes: DataFrame, sets: DataFrame, foun
     single = theirs.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     able = nodes.join(single, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
     able = able.where(100 * F.col("common") >= settings.percent * F.col("n_shingles")).select("node", "n_shingles", "common", "bits")
-    rows = grouped.join(able.join(sets, "node"), "node")
+    # Every two parts of a band meet under a key of their own, and each part with itself.
+    sizes = grouped.groupBy("band").agg(F.ceil(F.count("*") / settings.part).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("own")
+    parted = grouped.join(sizes, "band").select("*", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parted = parted.select("node", "component", "own", F.struct("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("key"))
+    rows = parted.join(able.join(sets, "node"), "node")
 
     a, b = rows.alias("a"), rows.alias("b")
     most = F.least("a.common", "b.common")
     possible = 100 * most >= settings.percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)
     likely = estimate("a.bits", "b.bits", settings.bands * settings.rows) >= settings.least_estimate
-    met = (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, met & possible & likely & _similar("a.shingles", "b.shingles", settings.percent)).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+    once = (F.col("a.own") != F.col("b.own")) | (F.col("a.key.low") == F.col("a.key.high"))
+    return a.join(b, met & once & possible & likely & _similar("a.shingles", "b.shingles", settings.percent)).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Settings = Settings()) -> DataFrame:

@@ -188,11 +188,11 @@ def find_phrases(index: DataFrame, items: DataFrame, item: str = "item_id", text
     ``end`` (in words) and ``exact``; overlapping exact matches of an item are joined.
     Null texts have no words and match nothing. Rows that repeat a key have a row each.
     """
-    item_type = items.schema[item].dataType.simpleString()
-    blocks = [_search_block(index, Phrases.of(names, texts, length), item_type, slop) for names, texts in _blocks(items, item, text)]
-    if not blocks:
-        blocks = [_search_block(index, Phrases.of([], [], length), item_type, slop)]
-    together = reduce(DataFrame.union, blocks).groupBy("segment", "place")
+    search = lambda names, texts: _search_block(index, Phrases.of(names, texts, length), items.schema[item].dataType.simpleString(), slop)
+    every = search([], [])
+    # A block's matches are stored before the next block is read, so the items never meet in one place.
+    found = [search(names, texts).where("size(matches) > 0").checkpoint() for names, texts in _blocks(items, item, text)]
+    together = reduce(DataFrame.union, found, every).groupBy("segment", "place")
     return together.agg(F.first("key").alias("key"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).drop("segment", "place")
 
 
