@@ -152,6 +152,55 @@ def test_drivers_compare_with_the_same_type(spark):
     ]
 
 
+def test_detail_counts_the_facilities_that_do_better(spark):
+    listed, ok = H.LOW_VALUE, H.OK
+    facilities = master(spark, [{"facility_id": "a", "focus_flag": listed}, {"facility_id": "b", "focus_flag": ok},
+                                {"facility_id": "c", "focus_flag": listed}, {"facility_id": "d", "focus_flag": ok}])
+    measures = spark.createDataFrame(
+        [("a", H.SURVEY, "X_STAR_RATING", 3.0), ("b", H.SURVEY, "X_STAR_RATING", 3.0), ("c", H.SURVEY, "X_STAR_RATING", 2.0),
+         ("d", H.SURVEY, "X_STAR_RATING", 5.0), ("a", H.VISITS, "X", 9.0), ("b", H.VISITS, "X", 1.0), ("c", H.VISITS, "X", 2.0),
+         ("a", H.INFECTION, "Y_SIR", 0.0), ("elsewhere", H.INFECTION, "Y_SIR", 0.0)],
+        "facility_id string, feed string, measure string, value double")
+    third = 1 / 3
+    assert rows(reviews.focus_detail(facilities, measures)) == [
+        ("a", H.INFECTION, "Y_SIR", 0.0, 0, None),
+        ("a", H.SURVEY, "X_STAR_RATING", 3.0, 3, third),
+        ("a", H.VISITS, "X", 9.0, 2, 1.0),
+        ("c", H.SURVEY, "X_STAR_RATING", 2.0, 3, 1.0),
+        ("c", H.VISITS, "X", 2.0, 2, 0.5),
+    ]
+    assert rows(reviews.focus_detail(facilities, measures.limit(0))) == []
+
+
+def test_detailed_stars_come_from_the_first_line_even_without_a_star(spark):
+    lines = feeds(spark, [], [
+        (2, "A", " x_star_rating ", "5", "", "", ""), (1, "A", "X_STAR_RATING", "2", "", "", ""),
+        (3, "B", "X_STAR_RATING", "N/A", "", "", ""), (4, "B", "X_STAR_RATING", "4", "", "", ""), (5, "A", "X_LINEAR", "4", "", "", "")])
+    assert rows(reviews.detailed_measures(lines)) == [("A", H.SURVEY, "X_STAR_RATING", 2.0)]
+
+
+def scored(facility, stars, rate, mspb, quality):
+    return {"facility_id": facility, "experience_star": stars, "readmission_rate": rate, "mspb": mspb, "quality": quality, "value_score": quality / mspb}
+
+
+def test_value_change_is_split_into_its_causes(spark):
+    before = master(spark, [scored("a", None, 10.0, 1.0, 100.0), scored("b", None, 20.0, 1.0, 0.0), scored("c", None, 15.0, 1.0, 50.0),
+                            scored("gone", 5.0, None, 1.0, 100.0)])
+    # Rates now run from 10 to 30. On the earlier scale, b's 30 lies at -100.
+    after = master(spark, [scored("a", None, 10.0, 2.0, 100.0), scored("b", None, 30.0, 1.0, 0.0), scored("c", None, 15.0, 1.0, 75.0)])
+    assert rows(releases.value_change_drivers(before, after)) == [
+        ("a", 100.0, 50.0, 0.0, -50.0, 0.0),
+        ("b", 0.0, 0.0, -100.0, 0.0, 100.0),
+        ("c", 50.0, 75.0, 0.0, 0.0, 25.0),
+    ]
+
+
+def test_value_change_without_an_earlier_scale_has_no_causes(spark):
+    before = master(spark, [scored("a", 5.0, None, 1.0, 100.0)])
+    after = master(spark, [scored("a", None, 10.0, 1.0, 40.0)])
+    assert rows(releases.value_change_drivers(before, after)) == [("a", 100.0, 40.0, None, None, None)]
+
+
 def test_one_filter_gives_all_four_results(spark):
     table = serving.serving_table(master(spark, [
         {"facility_id": "a", "facility_name": "Oak", "state": "TX", "experience_star": 4.0, "mspb": 1.0, "quality": 72.35,

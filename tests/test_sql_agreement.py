@@ -35,6 +35,7 @@ KEYS = {
     "region_benchmarks": ["region"],
     "type_benchmarks": ["hospital_type"],
     "ownership_benchmarks": ["hospital_ownership"],
+    "focus_detail": ["facility_id", "feed", "measure"],
     "focus_breakdown": ["focus_flag"],
     "state_focus_counts": ["state"],
     "component_coverage": ["state"],

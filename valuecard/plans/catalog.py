@@ -178,6 +178,11 @@ def focus_drivers(spark: SparkSession, root: str) -> DataFrame:
     return reviews.focus_drivers(_master(spark, root))
 
 
+def focus_detail(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(spark, root)
+    return reviews.focus_detail(M.build_master(feeds), reviews.detailed_measures(feeds))
+
+
 def peer_outliers(spark: SparkSession, root: str) -> DataFrame:
     return confidence.peer_outliers(_master(spark, root))
 
@@ -200,6 +205,12 @@ def focus_followup(spark: SparkSession, root: str) -> DataFrame:
     return releases.focus_followup(*(M.build_master(_feeds(spark, root, p), rule) for p in ("", NEXT)))
 
 
+def value_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Ids are repaired, so that a zero lost in one release doesn't hide a facility's spending."""
+    rule = cleaned_and_repaired(KEY_WIDTH)
+    return releases.value_change_drivers(*(M.build_master(_feeds(spark, root, p), rule) for p in ("", NEXT)))
+
+
 def roster_changes(spark: SparkSession, root: str) -> DataFrame:
     return releases.roster_changes(*(loads.roster_load(_feeds(spark, root, p).roster) for p in ("", NEXT)))
 

@@ -306,6 +306,30 @@ FOCUS_LIST_SQL = _with(
   {", ".join(H.FOCUS_COLUMNS)} FROM master WHERE focus_flag <> '{H.OK}'""",
 )
 
+def _detail() -> str:
+    def lines(table: str, measure: str, score: str) -> str:
+        return f"SELECT '{table}' AS feed, upper({clean(measure)}) AS measure, {fid()} AS facility_id, row_no, {num(score)} AS value FROM {table}"
+
+    stars = lines("survey_feed", "hcahps_measure_id", "patient_survey_star_rating")
+    return f"""detail AS (SELECT * FROM (
+  SELECT * EXCLUDE (row_no) FROM ({stars}) WHERE suffix(measure, '_STAR_RATING')
+    QUALIFY row_number() OVER (PARTITION BY facility_id, measure ORDER BY row_no) = 1
+  UNION ALL BY NAME
+  SELECT feed, measure, facility_id, round(avg(value), 6) AS value
+  FROM ({lines("visits_feed", "measure_id", "score")} UNION ALL {lines("infection_feed", "measure_id", "score")})
+  WHERE measure IS NOT NULL AND (feed = 'visits_feed' OR suffix(measure, '_SIR')) GROUP BY ALL)
+WHERE value IS NOT NULL AND facility_id IN (SELECT facility_id FROM master))"""
+
+
+FOCUS_DETAIL_SQL = _with(
+    _master() + ",\n" + _detail(),
+    f"""SELECT a.facility_id, a.feed, a.measure, a.value, CAST(count(b.facility_id) AS BIGINT) AS others,
+  avg(CAST(CASE WHEN a.feed = 'survey_feed' THEN b.value > a.value ELSE b.value < a.value END AS INT)) AS better_share
+FROM detail a LEFT JOIN detail b ON a.feed = b.feed AND a.measure = b.measure AND a.facility_id <> b.facility_id
+WHERE a.facility_id IN (SELECT facility_id FROM master WHERE focus_flag <> '{H.OK}')
+GROUP BY ALL""",
+)
+
 FOCUS_BREAKDOWN_SQL = _with(
     _master(),
     f"""SELECT l.focus_flag, CAST(count(m.facility_id) AS BIGINT) AS facilities
@@ -631,6 +655,7 @@ BY_QUERY = {
     "type_benchmarks": TYPE_BENCHMARKS_SQL,
     "ownership_benchmarks": OWNERSHIP_BENCHMARKS_SQL,
     "focus_list": FOCUS_LIST_SQL,
+    "focus_detail": FOCUS_DETAIL_SQL,
     "focus_breakdown": FOCUS_BREAKDOWN_SQL,
     "state_focus_counts": STATE_FOCUS_COUNTS_SQL,
     "component_coverage": COMPONENT_COVERAGE_SQL,
