@@ -101,6 +101,14 @@ def test_licences_in_other_dress(spark, odd_docs, no_docs):
     assert scan_licences(odd_docs, known).count() == odd_docs.count() and scan_licences(no_docs, known).count() == 0
 
 
+def test_notices_belong_to_their_own_row(spark):
+    known = spark.createDataFrame([("MIT", "Released under the MIT License."), ("CC", "Licensed under CC BY-NC 4.0.")], "licence string, text string")
+    mit, cc = "Prose.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.\nProse."
+    docs = spark.createDataFrame([(None, mit), (None, cc), (None, "Prose."), (None, None), (1, mit), (1, cc), (1, mit)], "doc_id long, text string")
+    found = sorted(((r["doc_id"] or 0, r["notices"]) for r in scan_licences(docs, known).collect()))
+    assert found == [(0, []), (0, []), (0, ["CC"]), (0, ["MIT"]), (1, ["CC"]), (1, ["MIT"]), (1, ["MIT"])]
+
+
 def test_whole_licences_in_common_layouts(spark):
     known = spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
     bsd = BSD_START + BSD_NAMES + BSD_WARRANTY

@@ -70,12 +70,14 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
 
     Columns: the key, ``digest`` of the whole text, ``licence`` if the whole text is one, else
     null, and ``notices``, the sorted licences that single lines are known texts of. Null
-    texts have no digest, licence or notices. Rows that repeat a key share their notices.
+    texts have no digest, licence or notices. Keys may repeat or be null: lines are told apart by
+    their text's hash as well.
     """
     digests = known_digests(known)
-    whole = docs.select(column(key).alias("_key"), F.md5(canonical(column(text))).alias("digest")).join(digests, "digest", "left")
-    lines = docs.select(column(key).alias("_key"), F.explode(F.split(column(text), "\n")).alias("line"))
-    noted = lines.select("_key", F.md5(canonical(F.col("line"))).alias("digest")).join(digests, "digest")
-    notices = noted.groupBy("_key").agg(F.sort_array(F.collect_set("licence")).alias("notices")).withColumnRenamed("_key", "_noted")
-    both = whole.join(notices, F.col("_key").eqNullSafe(F.col("_noted")), "left")
+    row = [column(key).alias("_key"), F.md5(column(text).cast("binary")).alias("_text")]
+    whole = docs.select(*row, F.md5(canonical(column(text))).alias("digest")).join(digests, "digest", "left")
+    lines = docs.select(*row, F.explode(F.split(column(text), "\n")).alias("line"))
+    noted = lines.select("_key", "_text", F.md5(canonical(F.col("line"))).alias("digest")).join(digests, "digest")
+    notices = noted.groupBy(F.col("_key").alias("_noted"), F.col("_text").alias("_in")).agg(F.sort_array(F.collect_set("licence")).alias("notices"))
+    both = whole.join(notices, F.col("_key").eqNullSafe(F.col("_noted")) & (F.col("_text") == F.col("_in")), "left")
     return both.select(F.col("_key").alias(key), "digest", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
