@@ -1,4 +1,6 @@
 import os
+import random
+import time
 import zlib
 
 import numpy as np
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 from valuecard.llm.numbering import numbered
 from valuecard.llm.packing import Settings, pack, plan_packing
-from valuecard.llm.token_counts import count_tokens, with_token_counts
+from valuecard.llm.token_counts import LONG_WORD, count_tokens, with_token_counts
 from valuecard.llm.vocabulary import DEFAULT_FILE, read_vocabulary, token_ids
 
 
@@ -75,6 +77,20 @@ def test_any_text_has_the_tokenizers_ids(text):
 _cached: list = []
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.sampled_from(["a", "ab", "aab", "etaoin", "é世a", "0123456789"]), st.integers(LONG_WORD, 2 * LONG_WORD), st.randoms(use_true_random=False))
+def test_long_words_have_the_tokenizers_counts(tokenizer, letters, length, rng):
+    word = "".join(rng.choices(letters, k=length))
+    assert count_tokens(read_vocabulary(), [word, word[:50] + " " + word]).tolist() == [len(ids_of(tokenizer, t)) for t in (word, word[:50] + " " + word)]
+
+
+def test_a_turn_reads_only_the_pairs_it_merges(tokenizer):
+    word = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=400_000))
+    begun = time.process_time()
+    assert count_tokens(read_vocabulary(), [word])[0] == len(ids_of(tokenizer, word))
+    assert time.process_time() - begun < 30  # it takes minutes if each turn reads the whole word
+
+
 @pytest.mark.parametrize("space", [" ", "\n", " \n\t", "\u3000 "])
 def test_long_white_space(tokenizer, space):
     for before, after in (("", ""), ("a", "word"), ("a.", " b"), ("", "\nb"), ("", "<|endoftext|>")):

@@ -37,9 +37,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes, tokens and rows."""
-    docs = _table(spark, folder, "documents").select(F.struct("doc_id", "text").alias("doc"), "text")
-    counted = with_token_counts(docs, read_vocabulary(), key="doc").select("doc.*", "n_tokens")
-    placed = shard(counted, tokens=F.col("n_tokens"))
+    placed = shard(_table(spark, folder, "documents"), vocabulary=read_vocabulary())
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "tokens")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from valuecard.llm.numbering import numbered
 from valuecard.llm.text_arrays import column
+from valuecard.llm.token_counts import with_token_counts
 from valuecard.session import checkpoint_dir
 
 LOADS = ["size", "tokens", "rows"]
@@ -49,27 +50,34 @@ def place(loads: np.ndarray, shards: int) -> np.ndarray:
 
 
 def word_count(text: Column) -> Column:
-    """Words stand for tokens where no counts are given; a text without spaces has one."""
+    """Words stand for tokens where no vocabulary is given; a text without spaces has one."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
-def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", tokens: Column | None = None, settings: Settings = Settings()) -> DataFrame:
+def shard(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: bytes | None = None, settings: Settings = Settings()) -> DataFrame:
     """Give each document a shard and a slot in it; a row for each row of ``docs``.
 
-    Columns: the key, ``size`` (UTF-8 bytes of the text plus the overhead), ``tokens`` (the
-    column given, or the number of words), ``text_crc32``, ``shard`` from 0 and ``slot``,
+    Columns: the key, ``size`` (UTF-8 bytes of the text plus the overhead), ``tokens`` (of
+    the vocabulary given, or else the number of words), ``text_crc32``, ``shard`` from 0 and ``slot``,
     which counts the shard's rows from 0 without gaps. Null texts have no bytes and form a
     group of their own. Rows that repeat a key are separate documents.
     """
     checkpoint_dir(docs.sparkSession)
     content = column(text).cast("string")
-    sized = docs.select(
-        column(key).alias("_key"),
-        (F.coalesce(F.octet_length(content), F.lit(0)) + settings.overhead).cast("long").alias("size"),
-        F.coalesce(word_count(content) if tokens is None else tokens, F.lit(0)).cast("long").alias("tokens"),
-        F.crc32(F.coalesce(content, F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64(content).alias("group"),
-    ).checkpoint()
+    measured = docs.select(
+        F.struct(
+            column(key).alias("_key"),
+            (F.coalesce(F.octet_length(content), F.lit(0)) + settings.overhead).cast("long").alias("size"),
+            F.crc32(F.coalesce(content, F.lit("")).cast("binary")).alias("text_crc32"),
+            F.xxhash64(content).alias("group"),
+        ).alias("measured"),
+        content.alias("text"),
+    )
+    if vocabulary is None:
+        counted = measured.withColumn("n_tokens", word_count(F.col("text")).cast("long"))
+    else:
+        counted = with_token_counts(measured, vocabulary, key="measured")
+    sized = counted.select("measured.*", F.col("n_tokens").alias("tokens")).checkpoint()
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     totals = [max(x or 0, 1) for x in sized.agg(*sums).first()]
 
