@@ -74,9 +74,10 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     their text's hash as well.
     """
     digests = known_digests(known)
-    row = [column(key).alias("_key"), F.md5(column(text).cast("binary")).alias("_text")]
-    whole = docs.select(*row, F.md5(canonical(column(text))).alias("digest")).join(digests, "digest", "left")
-    lines = docs.select(*row, F.explode(F.split(column(text), "\n")).alias("line"))
+    rows = docs.select(column(key).alias("_key"), F.md5(column(text).cast("binary")).alias("_text"), column(text).alias("text"))
+    whole = rows.select("_key", "_text", F.md5(canonical(F.col("text"))).alias("digest")).join(digests, "digest", "left")
+    # Hashed before the text is split, so once for each text and not for each line.
+    lines = rows.select("_key", "_text", F.explode(F.split("text", "\n")).alias("line"))
     noted = lines.select("_key", "_text", F.md5(canonical(F.col("line"))).alias("digest")).join(digests, "digest")
     notices = noted.groupBy(F.col("_key").alias("_noted"), F.col("_text").alias("_in")).agg(F.sort_array(F.collect_set("licence")).alias("notices"))
     both = whole.join(notices, F.col("_key").eqNullSafe(F.col("_noted")) & (F.col("_text") == F.col("_in")), "left")
