@@ -10,6 +10,7 @@ import pytest
 
 from valuecard.operators.medians import group_medians
 from valuecard.plans import hospital as H
+from valuecard.plans import linkage
 from valuecard.plans.confidence import peer_outliers, rank_confidence
 from valuecard.plans.linkage import facility_linkage, fitting_names
 from valuecard.sources.tables import Feeds
@@ -113,6 +114,17 @@ def test_all_fitting_names_are_found(spark, names):
     assert found == {pair: d for pair, d in want.items() if d <= 0.1}
 
 
+def named_feeds(spark, roster, lines):
+    """A roster and a spending feed of ids, names and states; the other feeds are empty."""
+    columns = lambda table: [c for c in H.REQUIRED_COLUMNS[table] if c not in (H.ORDER, "facility_id", "facility_name", "state")]
+
+    def feed(table, rows):
+        df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows, 1)], "row_no long, facility_id string, facility_name string, state string")
+        return df.selectExpr("*", *[f"CAST(NULL AS string) AS {c}" for c in columns(table)])
+
+    return Feeds(feed(H.ROSTER, roster), feed(H.SPENDING, lines), *(feed(t, []) for t in H.MEASURE_TABLES if t != H.SPENDING))
+
+
 def test_linkage_of_lost_ids(spark):
     # Made-up facilities: id, name, state.
     roster = [("0000000001", "Saint Mary General Hospital", "TX"), ("0000000002", "Saint Mary General Hospital", "OK"),
@@ -120,15 +132,26 @@ def test_linkage_of_lost_ids(spark):
               ("0000000006", "Bay", " ca"), ("0000000007", "Reporting Hospital", "TX")]
     lines = [("A", "SAINT Mary Generall Hospital", "tx "), ("A", "Bay", "TX"), ("B", "twin hill clinic", "TX"), ("C", "Bay", "TX"),
              ("D", "Bay", "CA"), ("E", "Bay", "CA"), ("F", None, "TX"), ("G", "Reporting Hospital", "TX"), ("0000000007.0", "x", "TX"), ("H", "Bay", "Not Available")]
-    columns = lambda table: [c for c in H.REQUIRED_COLUMNS[table] if c not in (H.ORDER, "facility_id", "facility_name", "state")]
-
-    def feed(table, rows):
-        df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows, 1)], "row_no long, facility_id string, facility_name string, state string")
-        return df.selectExpr("*", *[f"CAST(NULL AS string) AS {c}" for c in columns(table)])
-
-    tables = [feed(H.ROSTER, roster), feed(H.SPENDING, lines), *(feed(t, []) for t in H.MEASURE_TABLES if t != H.SPENDING)]
-    got = {r["facility_id"]: tuple(r)[2:] for r in facility_linkage(Feeds(*tables)).collect()}
+    got = {r["facility_id"]: tuple(r)[2:] for r in facility_linkage(named_feeds(spark, roster, lines)).collect()}
     assert got == {
         "A": ("linked", "0000000001", pytest.approx(1 / 28)), "B": ("ambiguous", None, None), "C": ("linked", "0000000005", 0.0),
         "D": ("ambiguous", None, None), "E": ("ambiguous", None, None), "F": ("none", None, None), "G": ("none", None, None), "H": ("none", None, None),
     }
+
+
+def test_only_names_without_an_equal_one_are_compared_with_all(spark, monkeypatch):
+    # Made-up facilities. The last id fits the second one as well as the first id does.
+    names = ["Long Pine Medical Center East", "Lang Pine Medical Center East", *(f"Long Pine Medical Center {n}" for n in ("North", "South", "West"))]
+    roster = [(f"000000000{i}", n, "TX") for i, n in enumerate(names)]
+    lines = [(f"L{i}", n, "TX") for i, n in enumerate(names) if i != 1] + [("L9", "Lang Pine Medical Center Eost", "TX")]
+    compared = []
+
+    def counted(wanted, offered):
+        compared.append((wanted.count(), offered.count()))
+        return fitting_names(wanted, offered)
+
+    monkeypatch.setattr(linkage, "fitting_names", counted)
+    got = {r["facility_id"]: (r["status"], r["linked_id"]) for r in facility_linkage(named_feeds(spark, roster, lines)).collect()}
+    assert got == {**{f"L{i}": ("linked", f"000000000{i}") for i in (0, 2, 3, 4)}, "L9": ("ambiguous", None)}
+    # Five facilities are offered to each of four feeds.
+    assert compared == [(1, 20), (5, 1)]

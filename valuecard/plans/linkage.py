@@ -62,11 +62,21 @@ def fitting_names(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     rated = offered.select(*_NAME, _pieces(PIECE)).join(times, place, "left").groupBy(*_NAME)
     rarest = rated.agg(F.sort_array(F.collect_list(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "at", "piece"))).alias("rated"))
     rarest = rarest.select("feed", "state", F.col("name").alias("other"), edits.alias("edits"), F.inline(F.slice("rated", F.lit(1), edits + 1)))
-    near = rarest.where("times > 0").withColumnRenamed("at", "other_at").join(sought, place).where(F.abs(F.col("at") - F.col("other_at")) <= F.col("edits"))
-    pairs = near.select(*_NAME, "other").distinct()
+    # Few bytes can make many pairs, so the join keeps its tasks however small its input is.
+    tasks = int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = rarest.where("times > 0").withColumnRenamed("at", "other_at").repartition(tasks, *place).join(sought, place)
     longer = F.greatest(F.length("name"), F.length("other"))
-    measured = pairs.select("*", F.levenshtein("name", "other").alias("edits"), longer.alias("longer"))
-    return measured.where(F.col("edits") * CHARACTERS_PER_EDIT <= F.col("longer")).select(*_NAME, "other", (F.col("edits") / F.col("longer")).alias("difference"))
+    most = F.floor(longer / CHARACTERS_PER_EDIT).cast("int")
+    near = near.where((F.abs(F.col("at") - F.col("other_at")) <= most) & (F.abs(F.length("name") - F.length("other")) <= most))
+    pairs = near.select(*_NAME, "other").distinct().select("*", longer.alias("longer"), most.alias("most"))
+    measured = pairs.withColumn("edits", F.expr("levenshtein(name, other, most)")).where("edits >= 0")
+    return measured.select(*_NAME, "other", (F.col("edits") / F.col("longer")).alias("difference"))
+
+
+def _nearest(side: str, others: str) -> Column:
+    """Whether a pair is closer than all others of ``side``; ``others`` counts the rows behind its other name."""
+    rank = F.rank().over(Window.partitionBy("feed", "state", side).orderBy("difference"))
+    return (rank == 1) & (F.sum(others).over(Window.partitionBy("feed", "state", side, "difference")) == 1)
 
 
 def facility_linkage(feeds: Feeds) -> DataFrame:
@@ -77,6 +87,8 @@ def facility_linkage(feeds: Feeds) -> DataFrame:
     ``ambiguous``: something fits, but not that clearly. ``none``: nothing fits.
 
     Equal names of a feed and state are compared once, however many ids or facilities have them.
+    Nothing fits better than an equal name, so only names without one are compared with all
+    facilities. What they find is then held against every other id that may belong there.
     """
     checkpoint_dir(feeds.roster.sparkSession)
     lines = [
@@ -93,14 +105,19 @@ def facility_linkage(feeds: Feeds) -> DataFrame:
 
     by_name = lambda rows: rows.where("name is not null and state is not null").groupBy(*_NAME).agg(F.count(F.lit(1)).alias("n"), F.min(ID).alias(ID))
     wanted, offered = by_name(orphans).checkpoint(eager=True), by_name(absent).checkpoint(eager=True)
-    pairs = fitting_names(wanted.select(*_NAME), offered.select(*_NAME))
-    pairs = pairs.join(wanted.select(*_NAME, F.col("n").alias("ids")), _NAME)
-    pairs = pairs.join(offered.select("feed", "state", F.col("name").alias("other"), F.col("n").alias("facilities"), F.col(ID).alias("linked_id")), ["feed", "state", "other"])
-    best = F.lit(True)
-    for side, others in (("name", "facilities"), ("other", "ids")):
-        nearest = F.rank().over(Window.partitionBy("feed", "state", side).orderBy("difference")) == 1
-        alone = F.sum(others).over(Window.partitionBy("feed", "state", side, "difference")) == 1
-        best = best & nearest & alone
-    judged = pairs.withColumn("best", best).groupBy(*_NAME).agg(*[F.max(F.when(F.col("best"), F.col(c))).alias(c) for c in ("linked_id", "difference")], F.lit(True).alias("fits"))
+    ids = wanted.select(*_NAME, F.col("n").alias("ids"))
+    facilities = offered.select(*_NAME, F.col("n").alias("facilities"), F.col(ID).alias("linked_id"))
+    alone = F.expr("ids = 1 and facilities = 1")
+    equal = ids.join(facilities, _NAME).select(*_NAME, F.when(alone, F.col("linked_id")).alias("linked_id"), F.when(alone, F.lit(0.0)).alias("difference"))
+
+    unequal = wanted.select(*_NAME).join(offered, _NAME, "left_anti").checkpoint(eager=True)
+    pairs = fitting_names(unequal, offered.select(*_NAME)).join(facilities.withColumnRenamed("name", "other"), ["feed", "state", "other"])
+    pairs = pairs.withColumn("nearest", _nearest("name", "facilities")).checkpoint(eager=True)
+    found = pairs.where("nearest")
+    rivals = fitting_names(wanted.select(*_NAME), found.select("feed", "state", F.col("other").alias("name")).distinct()).join(ids, _NAME)
+    best = rivals.withColumn("best", _nearest("other", "ids")).where("best").select(*_NAME, "other")
+    linked = found.join(best, [*_NAME, "other"]).select(*_NAME, "linked_id", "difference")
+    similar = pairs.select(*_NAME).distinct().join(linked, _NAME, "left")
+    judged = equal.unionByName(similar).withColumn("fits", F.lit(True))
     status = F.when(F.col("linked_id").isNotNull(), "linked").when(F.col("fits"), "ambiguous").otherwise("none")
     return orphans.join(judged, _NAME, "left").select("feed", ID, status.alias("status"), "linked_id", "difference")
