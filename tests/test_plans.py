@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from valuecard.plans import catalog, loads
+from valuecard.plans import audits, catalog, loads
 from valuecard.plans.master import joined_measures
 from valuecard.sources.tables import Feeds
 
@@ -61,3 +61,10 @@ def test_periods_scan_only_measure_dates_and_order(feeds):
     assert len(schemas) == 4
     for schema in schemas:
         assert {c.split(":")[0] for c in schema.split(",")} <= {"row_no", "measure_id", "hcahps_measure_id", "start_date", "end_date"}
+
+
+def test_completeness_never_sorts_the_lines_of_feeds(feeds):
+    plan = plan_text(audits.measure_completeness(feeds))
+    aggregates = re.findall(r"(\w+Aggregate)\(key.*", plan)
+    assert aggregates.count("HashAggregate") == 2
+    assert all("min_by(state" in line for line in plan.splitlines() if "SortAggregate" in line)

@@ -247,13 +247,12 @@ def measure_completeness(feeds: Feeds) -> DataFrame:
     in the feed, none kept by the filter (e.g. a misspelt measure id); 'absent': no line
     for its id. ``missing`` counts the measures that are not present.
 
-    Every table is read once, and one aggregation by facility id gives all of it.
+    Every table is read once. One aggregation by facility id gives all measures. It keeps numbers
+    only, as Spark would sort all lines to aggregate text.
     """
-    roster = feeds.roster.select(
-        F.lit(H.ROSTER).alias("src"), ORDER, clean_id(ID).alias(ID), read_rule("state").alias("state"),
-        F.lit(None).cast("string").alias("measure"), F.lit(True).alias("kept"), F.lit(None).cast("string").alias("value"),
-    )
-    parts = [roster]
+    roster = feeds.roster.select(ORDER, clean_id(ID).alias(ID), read_rule("state").alias("state")).where(F.col(ID).isNotNull())
+    roster = roster.groupBy(ID).agg(F.min_by("state", ORDER).alias("state"))
+    parts = []
     for f in H.MEASURE_FEEDS:
         df = feeds.table(f.table)
         filtered = f.measure_col in df.columns
@@ -262,7 +261,6 @@ def measure_completeness(feeds: Feeds) -> DataFrame:
                 F.lit(f.table).alias("src"),
                 ORDER,
                 clean_id(ID).alias(ID),
-                F.lit(None).cast("string").alias("state"),
                 (F.col(f.measure_col) if filtered else F.lit(None).cast("string")).alias("measure"),
                 (F.coalesce(measure_filter(f, df), F.lit(False)) if filtered else F.lit(True)).alias("kept"),
                 F.col(f.score_col).alias("value"),
@@ -276,7 +274,7 @@ def measure_completeness(feeds: Feeds) -> DataFrame:
     def first_star(measure: str) -> Column:
         return first_where(F.col("value"), of(H.SURVEY) & (F.col("measure") == F.lit(measure)), ORDER)
 
-    aggregates = [F.count_if(of(H.ROSTER)).alias("listed"), first_where(F.col("state"), of(H.ROSTER), ORDER).alias("state")]
+    aggregates = []
     for f in H.MEASURE_FEEDS:
         usable = F.count_if(of(f.table) & F.col("kept") & F.col("value").isNotNull()) > 0
         if f.table == H.SURVEY:
@@ -286,10 +284,9 @@ def measure_completeness(feeds: Feeds) -> DataFrame:
             F.when(usable, F.lit("present"))
             .when(F.count_if(of(f.table) & F.col("kept")) > 0, F.lit("unusable_scores"))
             .when(F.count_if(of(f.table)) > 0, F.lit("other_measures_only"))
-            .otherwise(F.lit("absent"))
             .alias(f"{f.name}_status")
         )
     names = [f"{f.name}_status" for f in H.MEASURE_FEEDS]
     missing = sum((F.col(n) != F.lit("present")).cast("long") for n in names)
-    out = lines.groupBy(ID).agg(*aggregates).where("listed > 0")
+    out = roster.join(lines.groupBy(ID).agg(*aggregates), ID, "left").fillna("absent", names)
     return out.select(ID, "state", *names, missing.alias("missing"))
