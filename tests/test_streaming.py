@@ -15,6 +15,7 @@ from valuecard.plans import loads
 from valuecard.plans.master import build_master
 from valuecard.sources.tables import Feeds
 from valuecard.streaming import feeds as streams
+from valuecard.streaming.store import write_batch
 
 
 def split_table(root: str, table: str, dest: str):
@@ -161,3 +162,20 @@ def test_many_batches_are_folded_and_leave_two_snapshots(spark, out_dir):
     assert len(os.listdir(os.path.join(run.output, "spending_means_folded", "snapshots"))) == 3
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" in plan and "PartitionFilters: [isnotnull(batch_id" in plan
+
+
+def test_ingest_writes_both_kinds_of_lines_without_a_sort(spark, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(setting), []
+
+    def written(df, *args):
+        during.append(df.sparkSession.conf.get(setting))
+        write_batch(df, *args)
+
+    monkeypatch.setattr(streams, "write_batch", written)
+    sources = {H.SPENDING: streams.table_file_glob(data_dir("odd"), H.SPENDING)}
+    run = run_for(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    kept = streams.feed_stream_ingest(spark, sources, run).count()
+    lines = spark.read.parquet(os.path.join(data_dir("odd"), f"{H.SPENDING}.parquet")).count()
+    assert kept + streams.quarantined_lines(spark, run).count() == lines
+    assert during == ["2"] and spark.conf.get(setting) == before

@@ -101,7 +101,8 @@ def _clean_lines(df: DataFrame, table: str) -> DataFrame:
 def feed_stream_ingest(spark: SparkSession, sources: Mapping[str, str], run: StreamRun) -> DataFrame:
     """Stream the measure feeds into a cleaned line table and a quarantine of id-less lines.
 
-    Each batch is read and written once, into one folder for either kind of line.
+    Each batch is read and written once, into one folder for either kind of line. Both files of a
+    task stay open at once, so that its lines needn't be sorted by kind.
     """
     streams = [_clean_lines(read_stream(spark, p, t, run.max_files_per_trigger), t) for t, p in sources.items()]
     usable = F.col(ID).isNotNull()
@@ -112,7 +113,13 @@ def feed_stream_ingest(spark: SparkSession, sources: Mapping[str, str], run: Str
         }
     )
     root = child(run.output, "lines")
-    _run(lines.writeStream.foreachBatch(lambda df, i: write_batch(df, root, i, ["kind"])), run, "ingest")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        # The session of a batch belongs to its stream, so nothing else gets this setting.
+        df.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+        write_batch(df, root, batch_id, ["kind"])
+
+    _run(lines.writeStream.foreachBatch(batch), run, "ingest")
     return _ingested(spark, run, USABLE).select(*LINE_COLUMNS)
 
 
